@@ -257,3 +257,34 @@ def sample_placements(spark: SparkSession, root: str, fraction: float = 0.01, se
 
 def heavy_hitter_pixels(spark: SparkSession, root: str, phi: float = 0.001) -> DataFrame:
     return quality.heavy_hitter_pixels(_placements(spark, root), phi)
+
+
+# Object-store listing ----------------------------------------------------------------
+
+# Run date used by the run-snapshot report when none is given.
+SNAPSHOT_RUN_DATE = "2026-12-20"
+
+
+def audit_listing(spark: SparkSession, root: str) -> DataFrame:
+    from canvaslake.sources import listing
+
+    return listing.audit_listing(read_table(spark, root, "zone_objects"))
+
+
+def scan_run_snapshot(spark: SparkSession, root: str, run_date: str = SNAPSHOT_RUN_DATE) -> DataFrame:
+    from canvaslake.sources import listing
+
+    return listing.scan_run_snapshot(read_table(spark, root, "zone_objects"), run_date)
+
+
+def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
+    from canvaslake.sources import listing
+
+    ensure_utc(spark)
+    return listing.snapshot_history(read_table(spark, root, "zone_objects"))
+
+
+def incomplete_runs(spark: SparkSession, root: str) -> DataFrame:
+    from canvaslake.sources import listing
+
+    return listing.incomplete_runs(read_table(spark, root, "zone_objects"), read_table(spark, root, "shard_manifest"))

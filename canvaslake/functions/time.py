@@ -1,7 +1,7 @@
 """Placement time: strip the zone suffix, parse to an instant, truncate in UTC.
 
 Every function here returns the same instant whatever the session time zone
-is: parsing builds the instant from its parts in UTC, and truncation works on
+is: parsing reads the text with an explicit UTC offset, and truncation works on
 microseconds since the epoch rather than on local calendar fields.
 """
 
@@ -15,7 +15,10 @@ UTC_SUFFIX = " UTC"
 
 # Readable time text after the suffix is removed: a date, optionally followed by
 # a space or 'T', the time of day, and 1 to 9 fraction digits.
-TIME_TEXT_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?)?\z"
+TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?\z"
+# Spark datetime pattern of the normalised text; the explicit offset makes the
+# parsed instant independent of the session time zone.
+TIME_PARSE_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]XXX"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -39,23 +42,13 @@ def parse_timestamp(text: Column | str) -> Column:
     ``YYYY-MM-DD HH:MM:SS`` and ``YYYY-MM-DDTHH:MM:SS``, each with an optional
     fraction of 1 to 9 digits, of which digits past the sixth are cut.  An
     impossible date or time, an offset, a zone name or any other text gives
-    null.
+    null.  One pattern check guards Spark's own datetime parser, which reads
+    the text with an explicit ``+00:00`` offset.
     """
     s = strip_utc_suffix(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, TIME_TEXT_PATTERN, i)
-
-    hour = F.coalesce(F.nullif(part(4), F.lit("")), F.lit("0")).cast("int")
-    minute = F.coalesce(F.nullif(part(5), F.lit("")), F.lit("0")).cast("int")
-    second = F.coalesce(F.nullif(part(6), F.lit("")), F.lit("0")).cast("int")
-    fraction = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    seconds = F.concat(second.cast("string"), F.lit("."), fraction).cast("decimal(8,6)")
-    valid = s.rlike(TIME_TEXT_PATTERN) & (hour < 24) & (minute < 60) & (second < 60)
-    built = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, seconds, F.lit("UTC")
-    )
-    return F.when(valid, built)
+    with_time = F.when(F.length(s) == 10, F.concat(s, F.lit(" 00:00:00"))).otherwise(F.translate(s, "T", " "))
+    parsed = F.try_to_timestamp(F.concat(with_time, F.lit("+00:00")), F.lit(TIME_PARSE_FORMAT))
+    return F.when(s.rlike(TIME_TEXT_PATTERN), parsed)
 
 
 def utc_floor(ts: Column | str, unit_micros: int) -> Column:

@@ -138,6 +138,12 @@ def edition_pixel_overlap(spark: SparkSession, root: str) -> DataFrame:
     return pixels.edition_pixel_overlap(_placements(spark, root))
 
 
+def same_colour_regions(spark: SparkSession, root: str) -> DataFrame:
+    from canvaslake.operators.regions import same_colour_regions as regions
+
+    return regions(_placements(spark, root))
+
+
 # Activity --------------------------------------------------------------------------
 
 def edition_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -29,6 +29,11 @@ SHARD_FILE_PATTERN = r"^(.*?)(\.csv\.gzip|\.csv\.gz|\.csv)$"
 # null and '' both survive a CSV round trip through Spark's writer.
 NULL_SENTINEL = "\u0001"
 
+# Shards are standard CSV: fields are quoted with '"' and a quote inside a
+# field is doubled.  Spark's default escape is a backslash, so it is set here
+# for every read and write of shard files.
+CSV_QUOTING = {"quote": '"', "escape": '"'}
+
 STATUS_SCHEMA = "name string, layout string, url string, path string, bytes long, error string"
 HEADER_SCHEMA = "shard string, layout string, path string, expected string, found string, ok boolean"
 
@@ -165,6 +170,7 @@ def scan_layout(
         enforceSchema=False,
         mode="PERMISSIVE",
         multiLine=multi_line,
+        **CSV_QUOTING,
         **csv_null_options(empty_as_null),
     )
 

@@ -26,14 +26,19 @@ from pyspark.sql.streaming import StreamingQuery
 from canvaslake.layouts import LAYOUT_EDITION, raw_schema
 from canvaslake.operators.normalize import NORMALIZERS
 from canvaslake.operators.prepare import known_user, paint_rows
-from canvaslake.sources.shards import SHARD_FILE_PATTERN, csv_null_options
+from canvaslake.sources.shards import CSV_QUOTING, SHARD_FILE_PATTERN, csv_null_options
 
 
 def read_layout_stream(
     spark: SparkSession, folder: str, layout: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Raw rows of one layout as a stream, with ``shard`` from each file's name."""
-    reader = spark.readStream.schema(raw_schema(layout)).option("header", True).options(**csv_null_options(False))
+    reader = (
+        spark.readStream.schema(raw_schema(layout))
+        .option("header", True)
+        .options(**CSV_QUOTING)
+        .options(**csv_null_options(False))
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.csv(folder)

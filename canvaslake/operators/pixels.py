@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from canvaslake.functions import utc_floor, utc_hour, utc_literal
 from canvaslake.functions.time import MICROS_PER_HOUR
 from canvaslake.operators.normalize import PLACEMENTS_SQL
-from canvaslake.operators.prepare import VALID_SQL, drop_exact_repeats, paint_rows, with_point_and_colour
+from canvaslake.operators.prepare import DEDUP_COLUMNS, VALID_SQL, paint_rows, with_point_and_colour
 from canvaslake.operators.sequence import with_previous
 
 PIXEL = ("edition", "x", "y")
@@ -122,9 +122,15 @@ def _ordered_paint(p: DataFrame) -> DataFrame:
 
     Order per pixel: time, then colour, then user id.
     """
-    rows = paint_rows(drop_exact_repeats(p))
-    rows = rows.select("edition", "x", "y", "timestamp_utc", "colour", "user_id")
-    return with_previous(rows, keys=PIXEL, order=("timestamp_utc", "colour", "user_id"), carry=("colour",))
+    rows = paint_rows(p.select(*DEDUP_COLUMNS))
+    seq = with_previous(
+        rows,
+        keys=PIXEL,
+        order=("timestamp_utc", "colour", "user_id"),
+        carry=("colour",),
+        distinct_on=DEDUP_COLUMNS,
+    )
+    return seq.select("edition", "x", "y", "timestamp_utc", "colour", "user_id", "prev_colour")
 
 
 def pixel_overwrites(p: DataFrame) -> DataFrame:

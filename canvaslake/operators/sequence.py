@@ -1,4 +1,4 @@
-"""Previous-row values and running counts per key, safe for hot keys.
+"""Previous-row values per key, safe for hot keys.
 
 ``lag(c) over (partition by key order by t)`` sends every row of a key to one
 task.  One automated account holds a large share of all placements, and a few
@@ -48,22 +48,35 @@ def with_previous(
     order: Sequence[str],
     carry: Sequence[str],
     bucket_micros: int = DEFAULT_BUCKET_MICROS,
+    distinct_on: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``carry``: its value on the previous row of the key.
 
     ``order[0]`` must be a non-null timestamp; rows are ordered ascending by
     ``order`` and then by ``carry`` (nulls first), which makes "previous" well
     defined when the order columns tie.  The first row of a key gets nulls.
+
+    With ``distinct_on``, exact repeats over those columns are dropped first,
+    inside the same (key, bucket) partitioning, so the repeats cost no extra
+    shuffle.  The columns must determine the key and ``order[0]``.
     """
     full_order = _dedupe([*order, *carry])
     part = [*keys, "_bucket"]
+    base = df.withColumn("_bucket", _bucket(order[0], bucket_micros))
+    rows = base
+    if distinct_on is not None:
+        rows = rows.repartition(*part).dropDuplicates(_dedupe([*distinct_on, *part]))
     w_in = Window.partitionBy(*part).orderBy(*full_order)
-    rows = df.withColumn("_bucket", _bucket(order[0], bucket_micros)).select(
+    rows = rows.select(
         "*",
         F.row_number().over(w_in).alias("_rn"),
         *[F.lag(c).over(w_in).alias(f"_lag_{c}") for c in carry],
     )
-    last = rows.groupBy(*part).agg(F.max(F.struct(*full_order)).alias("_last"))
+    # The bucket's last row is the largest struct of the ordering columns.  A max
+    # ignores repeats, so it reads the input before any repeat removal, and Spark
+    # computes it partially inside each map task: this branch shuffles one row
+    # per (key, bucket) and task rather than the rows themselves.
+    last = base.groupBy(*part).agg(F.max(F.struct(*full_order)).alias("_last"))
     w_key = Window.partitionBy(*keys).orderBy("_bucket")
     before = last.select(*part, F.lag("_last").over(w_key).alias("_before"))
     joined = rows.join(before, on=part, how="left")
@@ -73,29 +86,3 @@ def with_previous(
         *[F.when(first, F.col("_before")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in carry],
     )
     return out
-
-
-def with_running_count(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    flag: str,
-    out: str,
-    bucket_micros: int = DEFAULT_BUCKET_MICROS,
-) -> DataFrame:
-    """Add ``out``: how many rows of the key up to and including this one have ``flag`` true.
-
-    Rows are ordered by ``order`` (``order[0]`` a non-null timestamp); rows
-    that tie on ``order`` get counts in an arbitrary but consistent order.
-    """
-    part = [*keys, "_bucket"]
-    w_in = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flag_int = F.col(flag).cast("long")
-    rows = df.withColumn("_bucket", _bucket(order[0], bucket_micros)).withColumn(
-        "_local", F.sum(flag_int).over(w_in)
-    )
-    totals = rows.groupBy(*part).agg(F.sum(flag_int).alias("_n"))
-    w_key = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*part, F.coalesce(F.sum("_n").over(w_key), F.lit(0)).alias("_offset"))
-    joined = rows.join(offsets, on=part, how="left")
-    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(out))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from canvaslake.functions.time import MICROS_PER_MINUTE, MICROS_PER_SECOND
 from canvaslake.operators.normalize import PLACEMENTS_SQL
-from canvaslake.operators.prepare import drop_exact_repeats, known_user, with_point_and_colour
+from canvaslake.operators.prepare import DEDUP_COLUMNS, drop_exact_repeats, known_user, with_point_and_colour
 from canvaslake.operators.quantiles import exact_quantiles
-from canvaslake.operators.sequence import with_previous, with_running_count
+from canvaslake.operators.sequence import with_previous
 
 USER = ("edition", "user_id")
 QUANTILES = (0.5, 0.9, 0.99)
@@ -26,38 +26,58 @@ def _timed_known(p: DataFrame) -> DataFrame:
 
 def user_gaps(p: DataFrame) -> DataFrame:
     """Gaps between consecutive distinct placements of each known user, in microseconds."""
-    rows = _timed_known(drop_exact_repeats(p)).select(*USER, "timestamp_utc")
-    seq = with_previous(rows, keys=USER, order=("timestamp_utc",), carry=("timestamp_utc",))
+    rows = _timed_known(p.select(*DEDUP_COLUMNS))
+    seq = with_previous(
+        rows, keys=USER, order=("timestamp_utc",), carry=("timestamp_utc",), distinct_on=DEDUP_COLUMNS
+    )
     return seq.where(F.col("prev_timestamp_utc").isNotNull()).select(
         *USER, (F.unix_micros("timestamp_utc") - F.unix_micros("prev_timestamp_utc")).alias("gap_us")
     )
 
 
 def user_sessions(p: DataFrame, gap_micros: int = 30 * MICROS_PER_MINUTE) -> DataFrame:
-    """Sessions per user: a new one starts after more than ``gap`` without a placement."""
+    """Sessions per user: a new one starts after more than ``gap`` without a placement.
+
+    Rows are counted per (user, time bucket) with buckets exactly ``gap``
+    wide.  Two rows in one bucket are less than ``gap`` apart, so a session
+    can only start at the first row of a bucket: it does when the previous
+    non-empty bucket of the user ended more than ``gap`` earlier.  The rows
+    themselves are only aggregated (partially, inside each map task); the
+    session numbering runs over one row per (user, bucket), a count bounded by
+    the time span rather than by how many rows a user has.
+    """
     rows = _timed_known(p).select(*USER, "timestamp_utc")
-    seq = with_previous(rows, keys=USER, order=("timestamp_utc",), carry=("timestamp_utc",))
-    starts = F.col("prev_timestamp_utc").isNull() | (
-        F.unix_micros("timestamp_utc") - F.unix_micros("prev_timestamp_utc") > F.lit(gap_micros)
-    )
-    # Among rows at the same instant the session start sorts first, so that
-    # the running count gives every row of that instant the new session number.
-    flagged = seq.withColumn("start", starts).withColumn("later", ~F.col("start"))
-    numbered = with_running_count(
-        flagged, keys=USER, order=("timestamp_utc", "later"), flag="start", out="session_no"
-    )
-    return numbered.groupBy(*USER, F.col("session_no").cast("int").alias("session_no")).agg(
-        F.min("timestamp_utc").alias("start_ts"),
-        F.max("timestamp_utc").alias("end_ts"),
-        F.count(F.lit(1)).alias("placements"),
+    us = F.unix_micros("timestamp_utc")
+    buckets = rows.groupBy(*USER, ((us - F.pmod(us, F.lit(gap_micros))) / F.lit(gap_micros)).cast("long").alias("b")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("timestamp_utc").alias("first_ts"),
+        F.max("timestamp_utc").alias("last_ts"),
+    )
+    w = Window.partitionBy(*USER).orderBy("b")
+    previous_end = F.lag("last_ts").over(w)
+    starts = previous_end.isNull() | (
+        F.unix_micros("first_ts") - F.unix_micros(previous_end) > F.lit(gap_micros)
+    )
+    flagged = buckets.withColumn("start", starts.cast("int"))
+    numbered = flagged.withColumn(
+        "session_no", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+    )
+    return numbered.groupBy(*USER, "session_no").agg(
+        F.min("first_ts").alias("start_ts"),
+        F.max("last_ts").alias("end_ts"),
+        F.sum("n").alias("placements"),
     )
 
 
 def cooldown_violations(p: DataFrame, cooldown_micros: int = 5 * MICROS_PER_MINUTE) -> DataFrame:
     """Users who placed sooner after their previous placement than the cooldown allows."""
-    rows = _timed_known(drop_exact_repeats(p)).select(*USER, "timestamp_utc", "coordinate", "pixel_color")
+    rows = _timed_known(p.select(*DEDUP_COLUMNS))
     seq = with_previous(
-        rows, keys=USER, order=("timestamp_utc", "coordinate", "pixel_color"), carry=("timestamp_utc",)
+        rows,
+        keys=USER,
+        order=("timestamp_utc", "coordinate", "pixel_color"),
+        carry=("timestamp_utc",),
+        distinct_on=DEDUP_COLUMNS,
     )
     gap = F.unix_micros("timestamp_utc") - F.unix_micros("prev_timestamp_utc")
     per_user = seq.groupBy(*USER).agg(

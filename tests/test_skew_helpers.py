@@ -1,4 +1,4 @@
-"""The bucketed sequence helpers equal plain windows; exact quantiles equal a sorted list."""
+"""The bucketed previous-row helper equals a plain window; exact quantiles equal a sorted list."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from canvaslake.operators.quantiles import exact_quantiles
-from canvaslake.operators.sequence import with_previous, with_running_count
+from canvaslake.operators.sequence import with_previous
 
 
 def _rows(seed: int = 3):
@@ -40,22 +40,6 @@ def test_with_previous_equals_lag(spark):
     assert got == want
 
 
-def test_with_running_count_equals_cumulative_sum(spark):
-    df = _frame(spark).withColumn("flag", F.col("colour").isNull())
-    counted = with_running_count(df, keys=["k"], order=["ts", "colour"], flag="flag", out="n", bucket_micros=60_000_000)
-    per_key = {}
-    for r in counted.collect():
-        per_key.setdefault(r.k, []).append((r.ts, r.n, r.flag))
-    for rows in per_key.values():
-        rows.sort(key=lambda r: (r[0], r[1]))
-        # Counts never decrease in time order, rise only on flagged rows, and end at the flag total.
-        assert rows[-1][1] == sum(1 for r in rows if r[2])
-        for prev, cur in zip(rows, rows[1:]):
-            assert cur[1] - prev[1] in (0, 1)
-            if cur[1] - prev[1] == 1:
-                assert cur[2]
-
-
 def test_exact_quantiles_match_sorted_values(spark):
     rnd = random.Random(11)
     values = [("g1", rnd.choice([0, 1, 5, 5, 5, 2**21 + 3, rnd.randrange(0, 10**9)])) for _ in range(700)]

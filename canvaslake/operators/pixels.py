@@ -93,28 +93,33 @@ def timelapse_frames(p: DataFrame, edition: str, step_micros: int = MICROS_PER_H
     """Per frame time, the pixels whose colour changed (or were first set) since the previous frame.
 
     Frames are ``first + k*step`` for k >= 1, ``first`` being the earliest paint
-    time truncated to the step.  A row at time t belongs to the first frame at
-    or after it.  Rows are first reduced to one winner per (pixel, frame), so
-    the per-pixel window sees at most one row per frame, however hot the pixel.
+    time truncated to the step, so frame times lie on the step grid counted
+    from the epoch.  A row at time t belongs to the first frame at or after it:
+    the step ceiling of t, except that a row exactly at ``first`` belongs to
+    ``first + step``.  Rows are reduced to one winner per (pixel, frame) with
+    map-side partial aggregation; the edge case at ``first`` is settled on that
+    reduced table, and the per-pixel window sees at most one row per frame,
+    however hot the pixel.
     """
     rows = paint_rows(p).where(F.col("edition") == edition)
-    first = rows.groupBy("edition").agg(utc_floor(F.min("timestamp_utc"), step_micros).alias("first"))
-    # One row per edition: an equi-join on edition with a table of proven size.
-    rows = rows.join(F.broadcast(first), on="edition")
-    elapsed = F.unix_micros("timestamp_utc") - F.unix_micros("first")
-    frame = F.greatest(F.lit(1), F.ceil(elapsed / F.lit(step_micros))).cast("long")
-    per_frame = (
-        rows.withColumn("k", frame)
-        .groupBy("x", "y", "k", "first")
-        .agg(F.max(F.struct("timestamp_utc", "colour", "user_id")).alias("w"))
-        .select("x", "y", "k", "first", F.col("w.colour").alias("colour"))
+    us = F.unix_micros("timestamp_utc")
+    ceiling = us + F.pmod(-us, F.lit(step_micros))
+    winner = F.struct("timestamp_utc", "colour", "user_id")
+    reduced = rows.groupBy("x", "y", ceiling.alias("f")).agg(F.max(winner).alias("w"))
+    # A global minimum: one partial value per map task, nothing else shuffled.
+    first = rows.agg(utc_floor(F.min("timestamp_utc"), step_micros).alias("first"))
+    # ``first`` is a single row: joining it on a constant key puts it on every row.
+    first = first.withColumn("_k", F.lit(1))
+    frames = reduced.withColumn("_k", F.lit(1)).join(F.broadcast(first), on="_k")
+    frame = F.greatest(F.col("f"), F.unix_micros("first") + F.lit(step_micros))
+    per_frame = frames.groupBy("x", "y", frame.alias("f")).agg(F.max("w").alias("w")).select(
+        "x", "y", "f", F.col("w.colour").alias("colour")
     )
-    w = Window.partitionBy("x", "y").orderBy("k")
+    w = Window.partitionBy("x", "y").orderBy("f")
     changed = per_frame.withColumn("prev", F.lag("colour").over(w)).where(
         F.col("prev").isNull() | (F.col("prev") != F.col("colour"))
     )
-    frame_ts = F.timestamp_micros(F.unix_micros("first") + F.col("k") * F.lit(step_micros))
-    return changed.select(frame_ts.alias("frame_ts"), "x", "y", "colour")
+    return changed.select(F.timestamp_micros("f").alias("frame_ts"), "x", "y", "colour")
 
 
 def _ordered_paint(p: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from canvaslake.operators.normalize import PLACEMENTS_SQL
 from canvaslake.operators.prepare import DEDUP_COLUMNS, drop_exact_repeats, known_user, with_point_and_colour
 from canvaslake.operators.quantiles import exact_quantiles
 from canvaslake.operators.sequence import with_previous
+from canvaslake.session import checkpoint_root
 
 USER = ("edition", "user_id")
 QUANTILES = (0.5, 0.9, 0.99)
@@ -89,8 +90,14 @@ def cooldown_violations(p: DataFrame, cooldown_micros: int = 5 * MICROS_PER_MINU
 
 
 def user_gap_quantiles(p: DataFrame, qs=QUANTILES) -> DataFrame:
-    """Exact 0.5, 0.9 and 0.99 quantiles and the mean of user gaps per edition, in seconds."""
-    gaps = user_gaps(p)
+    """Exact 0.5, 0.9 and 0.99 quantiles and the mean of user gaps per edition, in seconds.
+
+    The exact quantiles read the gaps more than once (a coarse and a fine
+    histogram), so the two-column gap table is checkpointed to the shared
+    checkpoint folder first instead of recomputing every gap.
+    """
+    checkpoint_root(p.sparkSession)
+    gaps = user_gaps(p).checkpoint()
     quant = exact_quantiles(gaps, ["edition"], "gap_us", qs)
     names = {q: f"p{int(round(q * 100))}" for q in qs}
     wide = quant.groupBy("edition").agg(

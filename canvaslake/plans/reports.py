@@ -138,6 +138,12 @@ def edition_pixel_overlap(spark: SparkSession, root: str) -> DataFrame:
     return pixels.edition_pixel_overlap(_placements(spark, root))
 
 
+def user_communities(spark: SparkSession, root: str) -> DataFrame:
+    from canvaslake.operators.communities import user_communities as communities
+
+    return communities(_placements(spark, root))
+
+
 def same_colour_regions(spark: SparkSession, root: str) -> DataFrame:
     from canvaslake.operators.regions import same_colour_regions as regions
 

@@ -127,3 +127,17 @@ def test_odd_tables_run_every_estimate(spark):
     for df in (activity.approx_users_per_hour(p), users.approx_gap_quantiles(p), quality.sample_placements(p)):
         df.collect()
     assert os.path.isdir(sf_dir("odd"))
+
+
+def test_user_communities_match_union_find(spark):
+    from canvaslake.operators.communities import user_communities
+
+    # Made-up painters: a and b share pixel 1,1; b and c share 2,2; d paints alone; e shares with nobody.
+    rows = [("a", "1,1"), ("b", "1,1"), ("b", "2,2"), ("c", "2,2"), ("c", "2,2"), ("d", "9,9"), ("e", "8,8"),
+            ("", "1,1"), (None, "1,1"), ("f", "1,2,3,4")]
+    new = spark.createDataFrame([("2022-04-01 12:00:00 UTC", u, "#FFFFFF", c, "00") for u, c in rows],
+                                "timestamp string, user_id string, pixel_color string, coordinate string, shard string")
+    old = spark.createDataFrame([("2017-04-01 10:00:00 UTC", "a", "1", "1", "0", "2017")],
+                                "ts string, user_hash string, x_coordinate string, y_coordinate string, color string, shard string")
+    got = sorted(tuple(r) for r in user_communities(normalize.placements(old, new)).collect())
+    assert got == [("2022", "a", "a", 3), ("2022", "b", "a", 3), ("2022", "c", "a", 3)]

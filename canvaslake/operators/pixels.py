@@ -200,6 +200,59 @@ def edition_pixel_overlap(p: DataFrame, size: int = 1000) -> DataFrame:
     return both.select("x", "y", "colour_2017", "colour_2022", same.alias("same"))
 
 
+def pixel_first_painters(p: DataFrame) -> DataFrame:
+    """Per pixel: the first paint row, and how long its colour lasted until another colour covered it.
+
+    The first row is the smallest (time, colour, user id); ``survived_us`` is
+    the time from it to the earliest row of any other colour (null if the
+    pixel never changed colour).  Both come from one aggregation per (pixel,
+    colour), partially aggregated inside each map task, followed by a window
+    and an aggregation per pixel over one row per colour: no per-row window,
+    whatever the number of rows on a pixel.
+    """
+    per_colour = paint_rows(p).groupBy(*PIXEL, "colour").agg(
+        F.min(F.struct("timestamp_utc", "colour", "user_id")).alias("first")
+    )
+    with_first = per_colour.withColumn("pixel_first", F.min("first").over(Window.partitionBy(*PIXEL)))
+    other = F.when(F.col("colour") != F.col("pixel_first.colour"), F.col("first.timestamp_utc"))
+    per_pixel = with_first.groupBy(*PIXEL).agg(
+        F.min("pixel_first").alias("first"), F.min(other).alias("covered")
+    )
+    return per_pixel.select(
+        *PIXEL,
+        F.col("first.timestamp_utc").alias("first_ts"),
+        F.col("first.user_id").alias("user_id"),
+        F.col("first.colour").alias("colour"),
+        (F.unix_micros("covered") - F.unix_micros(F.col("first.timestamp_utc"))).alias("survived_us"),
+    )
+
+
+def hotspot_share_by_hour(p: DataFrame, size: int = 100, k: int = 10) -> DataFrame:
+    """Share of each hour's placements that fall in the edition's k busiest size x size tiles.
+
+    Over rows with a known time and a valid point.  The busiest tiles are
+    ranked over the whole edition (placements descending, then tile_x,
+    tile_y); that list has k rows per edition, so it is broadcast.
+    """
+    v = with_point_and_colour(p).where(F.col("timestamp_utc").isNotNull() & F.col("x").isNotNull())
+    v = v.select(
+        "edition",
+        utc_hour("timestamp_utc").alias("hour"),
+        F.floor(F.col("x") / size).cast("long").alias("tile_x"),
+        F.floor(F.col("y") / size).cast("long").alias("tile_y"),
+    )
+    tiles = v.groupBy("edition", "tile_x", "tile_y").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("edition").orderBy(F.desc("n"), "tile_x", "tile_y")
+    top = tiles.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+        "edition", "tile_x", "tile_y", F.lit(True).alias("hot")
+    )
+    tagged = v.join(F.broadcast(top), ["edition", "tile_x", "tile_y"], "left")
+    per_hour = tagged.groupBy("edition", "hour").agg(
+        F.count(F.lit(1)).alias("placements"), F.count_if(F.coalesce("hot", F.lit(False))).alias("hotspot_placements")
+    )
+    return per_hour.withColumn("share", F.col("hotspot_placements") / F.col("placements"))
+
+
 # --- Reference queries (DuckDB) ----------------------------------------------
 
 _BASE = PLACEMENTS_SQL + VALID_SQL
@@ -316,3 +369,26 @@ SELECT coalesce(a.x, b.x) AS x, coalesce(a.y, b.y) AS y, colour_2017, colour_202
        CASE WHEN colour_2017 IS NOT NULL AND colour_2022 IS NOT NULL THEN colour_2017 = colour_2022 END AS same
 FROM a FULL OUTER JOIN b ON a.x = b.x AND a.y = b.y
 """
+
+PIXEL_FIRST_PAINTERS_SQL = _BASE + """
+, f AS (SELECT edition, x, y, timestamp_utc AS first_ts, user_id, colour FROM (
+    SELECT *, row_number() OVER (PARTITION BY edition, x, y ORDER BY timestamp_utc, colour, user_id NULLS FIRST) rn
+    FROM paint) WHERE rn = 1)
+, c AS (SELECT f.edition, f.x, f.y, min(paint.timestamp_utc) AS covered
+        FROM f JOIN paint ON paint.edition = f.edition AND paint.x = f.x AND paint.y = f.y AND paint.colour <> f.colour
+        GROUP BY f.edition, f.x, f.y)
+SELECT f.edition, f.x, f.y, f.first_ts, f.user_id, f.colour, epoch_us(c.covered) - epoch_us(f.first_ts) AS survived_us
+FROM f LEFT JOIN c ON f.edition = c.edition AND f.x = c.x AND f.y = c.y
+"""
+
+HOTSPOT_SHARE_BY_HOUR_SQL = _BASE + """
+, v2 AS (SELECT edition, date_trunc('hour', timestamp_utc) AS hour, x // 100 AS tile_x, y // 100 AS tile_y
+         FROM v WHERE timestamp_utc IS NOT NULL AND x IS NOT NULL)
+, t AS (SELECT edition, tile_x, tile_y, count(*) AS n FROM v2 GROUP BY ALL)
+, top AS (SELECT edition, tile_x, tile_y FROM (
+    SELECT *, row_number() OVER (PARTITION BY edition ORDER BY n DESC, tile_x, tile_y) AS rank FROM t) WHERE rank <= 10)
+SELECT v2.edition, hour, count(*) AS placements, count(top.tile_x) AS hotspot_placements,
+       count(top.tile_x) / count(*) AS share
+FROM v2 LEFT JOIN top ON v2.edition = top.edition AND v2.tile_x = top.tile_x AND v2.tile_y = top.tile_y
+GROUP BY v2.edition, hour
+"""

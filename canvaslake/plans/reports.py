@@ -138,6 +138,14 @@ def edition_pixel_overlap(spark: SparkSession, root: str) -> DataFrame:
     return pixels.edition_pixel_overlap(_placements(spark, root))
 
 
+def pixel_first_painters(spark: SparkSession, root: str) -> DataFrame:
+    return pixels.pixel_first_painters(_placements(spark, root))
+
+
+def hotspot_share_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return pixels.hotspot_share_by_hour(_placements(spark, root))
+
+
 def user_communities(spark: SparkSession, root: str) -> DataFrame:
     from canvaslake.operators.communities import user_communities as communities
 

@@ -196,3 +196,30 @@ def test_audit_counts_uncommitted_table_as_missing(spark, tmp_dir):
     audit = {r.dataset: (r.n_rows, r.ok) for r in audit_load(spark, raw, out, "2027-01-09").collect()}
     assert audit["color_table"] == (0, False)
     assert audit["fact_table"][1]
+
+
+def test_restarted_load_equals_uninterrupted_run(spark, tmp_dir):
+    from canvaslake.plans.load import default_landing, publish_tables
+    from canvaslake.sources.shards import ingest_shards
+
+    raw, out = f"{tmp_dir}/raw", f"{tmp_dir}/transformed"
+    manifest = _manifest(spark, tmp_dir)
+    # The stopped run: one shard downloaded, a partial download left behind, the
+    # indexed layout staged, and a fact table folder without its commit marker.
+    ingest_shards(spark, manifest.where("name = '2017'"), default_landing(raw), "2027-01-09").collect()
+    day = f"{default_landing(raw)}/2027/01/09"
+    with open(f"{day}/.00.part-stopped", "w") as fh:
+        fh.write(HEX_HEADER + "\nhalf a row")
+    stage_raw_csv(scan_layout(spark, [f"{day}/2017.csv"], "indexed").withColumn("shard", F.lit("2017")),
+                  raw, "2027-01-09", "indexed")
+    publish_tables(spark, raw, out, "2027-01-09")
+    os.remove(f"{snapshot_path(out, '2027-01-09', 'fact_table')}/_SUCCESS")
+    assert {r.dataset: r.ok for r in audit_load(spark, raw, out, "2027-01-09").collect()}["fact_table"] is False
+
+    result = run_load(spark, manifest, raw, out, "2027-01-09")
+    assert all(r.ok for r in result.audit.collect())
+    restarted = spark.read.parquet(snapshot_path(out, "2027-01-09", "fact_table")).collect()
+    fresh = run_load(spark, manifest, f"{tmp_dir}/raw2", f"{tmp_dir}/t2", "2027-01-09")
+    assert fresh.audit.count() == 5
+    clean = spark.read.parquet(snapshot_path(f"{tmp_dir}/t2", "2027-01-09", "fact_table")).collect()
+    assert sorted(map(tuple, restarted), key=str) == sorted(map(tuple, clean), key=str)

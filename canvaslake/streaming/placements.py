@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from canvaslake.layouts import LAYOUT_EDITION, raw_schema
 from canvaslake.operators.normalize import NORMALIZERS
 from canvaslake.operators.prepare import known_user, paint_rows
+from canvaslake.session import ensure_utc
 from canvaslake.sources.shards import CSV_QUOTING, SHARD_FILE_PATTERN, csv_null_options
 
 
@@ -49,6 +50,7 @@ def placement_stream(
     spark: SparkSession, folders: dict[str, str], max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Canonical placements with ``edition`` and ``shard`` from every layout's folder."""
+    ensure_utc(spark)
     frames = []
     for layout, folder in folders.items():
         raw = read_layout_stream(spark, folder, layout, max_files_per_trigger)

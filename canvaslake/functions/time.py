@@ -16,9 +16,6 @@ UTC_SUFFIX = " UTC"
 # Readable time text after the suffix is removed: a date, optionally followed by
 # a space or 'T', the time of day, and 1 to 9 fraction digits.
 TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?\z"
-# Spark datetime pattern of the normalised text; the explicit offset makes the
-# parsed instant independent of the session time zone.
-TIME_PARSE_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]XXX"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -42,12 +39,13 @@ def parse_timestamp(text: Column | str) -> Column:
     ``YYYY-MM-DD HH:MM:SS`` and ``YYYY-MM-DDTHH:MM:SS``, each with an optional
     fraction of 1 to 9 digits, of which digits past the sixth are cut.  An
     impossible date or time, an offset, a zone name or any other text gives
-    null.  One pattern check guards Spark's own datetime parser, which reads
-    the text with an explicit ``+00:00`` offset.
+    null.  One pattern check guards Spark's string-to-timestamp cast, which
+    reads the text with an explicit ``Z`` (UTC) and rejects impossible dates
+    and times (null under ``try_cast``).
     """
     s = strip_utc_suffix(text)
-    with_time = F.when(F.length(s) == 10, F.concat(s, F.lit(" 00:00:00"))).otherwise(F.translate(s, "T", " "))
-    parsed = F.try_to_timestamp(F.concat(with_time, F.lit("+00:00")), F.lit(TIME_PARSE_FORMAT))
+    with_time = F.when(F.length(s) == 10, F.concat(s, F.lit(" 00:00:00"))).otherwise(s)
+    parsed = F.concat(with_time, F.lit("Z")).try_cast("timestamp")
     return F.when(s.rlike(TIME_TEXT_PATTERN), parsed)
 
 

@@ -47,13 +47,3 @@ def raw_schema(layout: str, with_shard: bool = False) -> T.StructType:
     """All-string schema of a raw layout, optionally with the shard column."""
     cols = list(LAYOUT_COLUMNS[layout]) + (["shard"] if with_shard else [])
     return T.StructType([T.StructField(c, T.StringType(), True) for c in cols])
-
-
-CANONICAL_SCHEMA = T.StructType(
-    [
-        T.StructField("timestamp_utc", T.TimestampType(), True),
-        T.StructField("user_id", T.StringType(), True),
-        T.StructField("pixel_color", T.StringType(), True),
-        T.StructField("coordinate", T.StringType(), True),
-    ]
-)

@@ -24,11 +24,3 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write into ``folder`` finished (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries directly inside ``folder`` (empty if it does not exist)."""
-    fs, jpath = _fs_and_path(spark, folder)
-    if not fs.exists(jpath):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))

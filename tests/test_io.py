@@ -223,3 +223,18 @@ def test_restarted_load_equals_uninterrupted_run(spark, tmp_dir):
     assert fresh.audit.count() == 5
     clean = spark.read.parquet(snapshot_path(f"{tmp_dir}/t2", "2027-01-09", "fact_table")).collect()
     assert sorted(map(tuple, restarted), key=str) == sorted(map(tuple, clean), key=str)
+
+
+def test_quarantine_and_clean_rows_partition_the_placements(spark, tmp_dir):
+    from canvaslake.plans.publish import publish_quarantine, read_clean_rows
+    from tests.conftest import sf_dir
+
+    out = f"{tmp_dir}/q"
+    bad = publish_quarantine(spark, sf_dir("odd"), out)
+    clean = read_clean_rows(spark, out)
+    total = spark.read.parquet(f"{sf_dir('odd')}/canvas_2017.parquet").count() + spark.read.parquet(
+        f"{sf_dir('odd')}/canvas_2022.parquet"
+    ).count()
+    assert bad.count() + clean.count() == total
+    assert bad.where(F.size("reasons") == 0).count() == 0
+    assert clean.where(F.col("timestamp_utc").isNull() | F.col("user_id").isNull()).count() == 0

@@ -18,6 +18,7 @@ from canvaslake.functions.time import MICROS_PER_HOUR
 from canvaslake.operators.normalize import PLACEMENTS_SQL
 from canvaslake.operators.prepare import DEDUP_COLUMNS, VALID_SQL, paint_rows, with_point_and_colour
 from canvaslake.operators.sequence import with_previous
+from canvaslake.session import checkpoint_root
 
 PIXEL = ("edition", "x", "y")
 
@@ -97,17 +98,24 @@ def timelapse_frames(p: DataFrame, edition: str, step_micros: int = MICROS_PER_H
     from the epoch.  A row at time t belongs to the first frame at or after it:
     the step ceiling of t, except that a row exactly at ``first`` belongs to
     ``first + step``.  Rows are reduced to one winner per (pixel, frame) with
-    map-side partial aggregation; the edge case at ``first`` is settled on that
-    reduced table, and the per-pixel window sees at most one row per frame,
-    however hot the pixel.
+    map-side partial aggregation in a single pass over the input; the edge
+    case at ``first`` is settled on that reduced table, and the per-pixel
+    window sees at most one row per frame, however hot the pixel.
     """
     rows = paint_rows(p).where(F.col("edition") == edition)
     us = F.unix_micros("timestamp_utc")
     ceiling = us + F.pmod(-us, F.lit(step_micros))
     winner = F.struct("timestamp_utc", "colour", "user_id")
-    reduced = rows.groupBy("x", "y", ceiling.alias("f")).agg(F.max(winner).alias("w"))
-    # A global minimum: one partial value per map task, nothing else shuffled.
-    first = rows.agg(utc_floor(F.min("timestamp_utc"), step_micros).alias("first"))
+    # The reduction (one row per pixel and frame, far fewer than the input rows)
+    # is checkpointed to the shared checkpoint folder, so the first frame is
+    # read from it instead of scanning the input a second time.
+    checkpoint_root(p.sparkSession)
+    reduced = (
+        rows.groupBy("x", "y", ceiling.alias("f"))
+        .agg(F.max(winner).alias("w"), F.min("timestamp_utc").alias("earliest"))
+        .checkpoint()
+    )
+    first = reduced.agg(utc_floor(F.min("earliest"), step_micros).alias("first"))
     # ``first`` is a single row: joining it on a constant key puts it on every row.
     first = first.withColumn("_k", F.lit(1))
     frames = reduced.withColumn("_k", F.lit(1)).join(F.broadcast(first), on="_k")

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canvaslake.operators.components import connected_components
 from canvaslake.operators.prepare import known_user, with_point_and_colour
-from canvaslake.operators.regions import connected_components, pixel_id
+from canvaslake.operators.regions import pixel_id
 from canvaslake.session import checkpoint_root
 
 # Pixel node ids carry this bit; user node ids stay below it.

@@ -1,13 +1,7 @@
 """Connected regions of one colour on the final canvas.
 
 Regions are connected components of the graph whose nodes are painted pixels
-and whose edges join 4-neighbours of the same colour.  Components are found
-with the alternating large-star / small-star algorithm of Kiveris et al.
-("Connected Components in MapReduce and Beyond", SoCC 2014): every round is
-a few aggregations and joins over the edge list, no round emits more edges
-than it reads, and the number of rounds grows as O(log^2 n).  Each round's
-edges are checkpointed to the session's shared checkpoint folder, so lineage
-stays short and a lost executor costs at most one round.
+and whose edges join 4-neighbours of the same colour.
 
 Node ids are longs that sort like (edition, x, y), so the smallest id of a
 component is its anchor pixel: smallest x, then smallest y.
@@ -18,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canvaslake.operators.components import connected_components
 from canvaslake.operators.pixels import final_canvas
 from canvaslake.session import checkpoint_root
 
@@ -31,51 +26,12 @@ def pixel_id(edition: Column, x: Column, y: Column) -> Column:
     return F.shiftleft(code, _X_BITS + _Y_BITS) + F.shiftleft(x.cast("long"), _Y_BITS) + y.cast("long")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    )
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    oriented = edges.select(
-        F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")
-    ).where(F.col("u") != F.col("v"))
-    low = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    to_min = oriented.join(low, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("a"), F.col("m").alias("b"))
-    return to_min.unionByName(low.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component label (smallest node id) of every node that has an edge.
-
-    ``edges`` has long columns ``a`` and ``b``.  Returns ``node, component``.
-    Converged when, after a small-star step, no edge points at a node that
-    itself points further (every component is a star on its minimum).
-    """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    current = edges.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")).distinct()
-    current = current.checkpoint()
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
-        pointing = current.select(F.col("a").alias("b"))
-        unfinished = current.join(pointing.distinct(), "b").limit(1).count()
-        if unfinished == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots).distinct()
-
-
 def same_colour_regions(p: DataFrame) -> DataFrame:
     """Connected same-colour regions of each edition's final canvas, with size and bounding box."""
+    checkpoint_root(p.sparkSession)
     pixels = final_canvas(p).select(
         "edition", "x", "y", "colour", pixel_id(F.col("edition"), F.col("x"), F.col("y")).alias("id")
-    )
+    ).checkpoint()
     a, b = pixels.alias("a"), pixels.alias("b")
     edges = []
     for dx, dy in ((1, 0), (0, 1)):

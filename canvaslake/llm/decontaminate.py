@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvaslake.llm.filters import bit_map, may_contain
+from canvaslake.llm.filters import bloom_filter, may_contain
 from canvaslake.llm.words import NOT_ALPHANUMERIC, mix, shingle_hashes, text_bytes, text_slices, word_count, words
 
 GRAM = 5  # words in a fingerprint
@@ -107,7 +107,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, span: int = 13, key: s
         .agg(F.collect_set("item").alias("items"))
     )
     spans = [row.span for row in points.select("span").distinct().collect()]  # at most `span` of them
-    known = sparkle.broadcast(bit_map(points, "hash"))
+    known = sparkle.broadcast(bloom_filter(points, "hash"))
 
     def document_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

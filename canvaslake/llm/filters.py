@@ -1,7 +1,7 @@
-"""A set of 64-bit hashes in a bit map of fixed size, to leave most rows out before a join.
+"""A set of 64-bit hashes in a Bloom filter of fixed size, to leave most rows out before a join.
 
-The map never misses a member and its size does not depend on the data, so it
-may be sent to every task.  On very many members it lets more rows pass, and
+The filter never misses a member and its size does not depend on the data, so
+it may be sent to every task.  On very many members it lets more rows pass, and
 the join that follows still decides.
 """
 
@@ -11,24 +11,29 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BITS = 24  # 2**24 bits: 2 MB
+BITS = 26  # 2**26 bits: 8 MB
+_SHIFTS = (0, 19, 38)  # each takes other bits of a hash
 
 
-def bit_map(hashes: DataFrame, column: str, bits: int = BITS) -> np.ndarray:
-    """Bit map of a long column; at most 2**(bits - 6) partial words reach the driver."""
-    place = F.shiftrightunsigned(F.col(column), 64 - bits)
+def bloom_filter(hashes: DataFrame, column: str) -> np.ndarray:
+    """Filter of the hashes in a long column; at most 2**(BITS - 6) words reach the driver."""
+    places = F.array(*(F.shiftrightunsigned(F.col(column), s).bitwiseAND((1 << BITS) - 1) for s in _SHIFTS))
     words = (
         hashes.where(F.col(column).isNotNull())
-        .groupBy(F.shiftright(place, 6).cast("int").alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, {64 - bits}) & 63 as int))")).alias("bits"))
+        .select(F.explode(places).alias("place"))
+        .groupBy(F.shiftright("place", 6).cast("int").alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
         .toArrow()
     )
-    out = np.zeros(1 << (bits - 6), np.int64)
+    out = np.zeros(1 << (BITS - 6), np.int64)
     out[words["word"].to_numpy()] = words["bits"].to_numpy()
     return out
 
 
-def may_contain(bit_map: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """True for every hash (unsigned) that is in the set, and for few others."""
-    place = hashes >> np.uint64(64 - 6 - (len(bit_map).bit_length() - 1))
-    return (bit_map.view(np.uint64)[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+def may_contain(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """True for every unsigned hash that is in the set, and for few others."""
+    words, passes = bloom.view(np.uint64), np.ones(len(hashes), bool)
+    for shift in _SHIFTS:
+        place = hashes >> np.uint64(shift) & np.uint64((1 << BITS) - 1)
+        passes &= words[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
+    return passes

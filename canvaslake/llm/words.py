@@ -122,3 +122,23 @@ def word_count(text: Column, separators: bytes) -> Column:
             yield pa.array(np.concatenate(counts) if counts else [], pa.int64())
 
     return F.arrow_udf(count, "long")(text)
+
+
+def shingle_sets(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingle hashes of each text, unordered, and the text that each belongs to.
+
+    A text of fewer than ``size`` words, but not none, has its whole word
+    sequence as its only shingle.
+    """
+    counts = np.diff(found.first)
+    owner = np.repeat(np.arange(len(counts)), np.maximum(counts - size + 1, 0))
+    at = np.repeat(found.first[:-1], np.maximum(counts - size + 1, 0)) + np.arange(len(owner)) - np.searchsorted(owner, owner)
+    hashes = shingle_hashes(found.hash, size)[at] if len(at) else np.zeros(0, np.uint64)
+    short = np.flatnonzero((counts > 0) & (counts < size))
+    whole = [shingle_hashes(found.hash[found.first[i] : found.first[i + 1]], counts[i])[0] for i in short]
+    owner, hashes = np.concatenate([owner, short]), np.concatenate([hashes, np.array(whole, np.uint64)])
+    order = np.lexsort((hashes, owner))
+    owner, hashes = owner[order], hashes[order]
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
+    return owner[new], hashes[new]

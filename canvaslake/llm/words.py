@@ -124,6 +124,14 @@ def word_count(text: Column, separators: bytes) -> Column:
     return F.arrow_udf(count, "long")(text)
 
 
+def _sequence_hashes(word_hashes: np.ndarray, start: np.ndarray, size: int) -> np.ndarray:
+    """What shingle_hashes gives for the shingles that begin at some words."""
+    out = np.full(len(start), size, np.uint64)
+    for k in range(size):
+        out = out * np.uint64(_BASE) + word_hashes[start + k]
+    return mix(out)
+
+
 def shingle_sets(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, unordered, and the text that each belongs to.
 
@@ -134,9 +142,9 @@ def shingle_sets(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(counts)), np.maximum(counts - size + 1, 0))
     at = np.repeat(found.first[:-1], np.maximum(counts - size + 1, 0)) + np.arange(len(owner)) - np.searchsorted(owner, owner)
     hashes = shingle_hashes(found.hash, size)[at] if len(at) else np.zeros(0, np.uint64)
-    short = np.flatnonzero((counts > 0) & (counts < size))
-    whole = [shingle_hashes(found.hash[found.first[i] : found.first[i + 1]], counts[i])[0] for i in short]
-    owner, hashes = np.concatenate([owner, short]), np.concatenate([hashes, np.array(whole, np.uint64)])
+    short = [np.flatnonzero(counts == n) for n in range(1, size)]
+    whole = [_sequence_hashes(found.hash, found.first[texts], n) for n, texts in enumerate(short, 1)]
+    owner, hashes = np.concatenate([owner, *short]), np.concatenate([hashes, *whole])
     order = np.lexsort((hashes, owner))
     owner, hashes = owner[order], hashes[order]
     new = np.ones(len(owner), bool)

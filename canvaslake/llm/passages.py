@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from canvaslake.llm.filters import bloom_filter, may_contain
 from canvaslake.llm.words import WHITE_SPACE, Words, mix, shingle_sets, text_bytes, text_slices, words
@@ -182,17 +183,18 @@ def _cut(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBat
 def without_repeats(docs: DataFrame, least_words: int = PASSAGE_WORDS, key: str = "doc_id") -> DataFrame:
     """Texts without the passages that an earlier document, or an earlier place, already holds.
 
-    Returns the key, ``text`` (null stays null), ``removed_words`` and
-    ``repeats_of``, the keys of the documents that keep what was removed.  A run
-    of repeated paragraphs is removed if it has ``least_words`` words or more.
-    Every row of ``docs`` gives a row.
+    Adds ``removed_words`` and ``repeats_of``, the keys of the documents that keep
+    what was removed (in place of columns of these names); a null text stays
+    null.  A run of repeated paragraphs is removed if it has ``least_words``
+    words or more.  Every row of ``docs`` gives a row; rows with the same key
+    count as one document and do not repeat each other.
     """
     repeats = repeated_paragraphs(docs, key).groupBy(F.col(key).alias("_key")).agg(F.collect_set(F.struct("place", "kept")).alias("repeats"))
-    kind = docs.schema[key].dataType.simpleString()
-    return (
-        docs.select(key, "text").join(repeats, F.col(key) == F.col("_key"), "left").select(key, "text", "repeats")
-        .mapInArrow(lambda batches: _cut(batches, least_words), f"`{key}` {kind}, text string, removed_words long, repeats_of array<{kind}>")
-    )
+    rest = docs.drop("text", "repeats", "removed_words", "repeats_of")
+    kind = docs.schema[key].dataType
+    schema = StructType([*rest.schema, StructField("text", StringType()), StructField("removed_words", LongType()), StructField("repeats_of", ArrayType(kind))])
+    joined = docs.withColumnRenamed("repeats", "_repeats").join(repeats, F.col(key) == F.col("_key"), "left")
+    return joined.select(*rest.columns, "text", "repeats").mapInArrow(lambda batches: _cut(batches, least_words), schema)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

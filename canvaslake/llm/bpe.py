@@ -12,10 +12,9 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from array import array
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +28,11 @@ _NO_PAIR = 1 << 62
 class BytePairs:
     """A vocabulary of byte strings and their ranks, which are also their ids."""
 
-    def __init__(self, rank_lines: bytes, pattern: str = SPLIT_PATTERN, remembered: int = 200_000):
+    def __init__(self, rank_lines: bytes, pattern: str = SPLIT_PATTERN, remembered: int = 250_000):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
         self.split = regex.compile(pattern).findall
         self.remembered = remembered
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         by_id = [b""] * (max(self.ranks.values(), default=-1) + 1)
         for token, rank in self.ranks.items():
             by_id[rank] = token
@@ -50,56 +49,57 @@ class BytePairs:
         width = 1 << (n - 1).bit_length()
         after = list(range(1, n + 1)) + [n]  # where the token that begins here ends
         before = list(range(-1, n))
-        tree = [_NO_PAIR] * (2 * width)
+        rank_of, no_pair = ranks.get, _NO_PAIR
+        tree = [no_pair] * (2 * width)
         for i in range(n - 1):
-            rank = ranks.get(piece[i : i + 2])
+            rank = rank_of(piece[i : i + 2])
             if rank is not None:
                 tree[width + i] = rank * n + i
         for i in range(width - 1, 0, -1):
-            tree[i] = min(tree[2 * i], tree[2 * i + 1])
-
-        def put(position: int, value: int) -> None:
-            i = width + position
-            tree[i] = value
-            while i > 1:
-                i >>= 1
-                low = min(tree[2 * i], tree[2 * i + 1])
-                if tree[i] == low:
-                    return
-                tree[i] = low
-
-        def pair_at(i: int) -> int:
-            middle = after[i]
-            rank = ranks.get(piece[i : after[middle]]) if middle < n else None
-            return _NO_PAIR if rank is None else rank * n + i
-
-        while tree[1] != _NO_PAIR:
+            left, right = tree[2 * i], tree[2 * i + 1]
+            tree[i] = left if left < right else right
+        while tree[1] != no_pair:
             i = tree[1] % n
-            gone = after[i]
-            after[i] = after[gone]
-            before[after[i]] = i
-            put(gone, _NO_PAIR)
-            put(i, pair_at(i))
+            gone, previous = after[i], max(before[i], 0)
+            end = after[i] = after[gone]
+            before[end] = i
+            tree[width + gone] = no_pair
+            rank = rank_of(piece[i : after[end]]) if end < n else None
+            tree[width + i] = no_pair if rank is None else rank * n + i
             if i:
-                put(before[i], pair_at(before[i]))
+                rank = rank_of(piece[previous:end])
+                tree[width + previous] = no_pair if rank is None else rank * n + previous
+            # The three paths to the root, which soon meet.
+            x, y, z = (width + previous) >> 1, (width + i) >> 1, (width + gone) >> 1
+            while x:
+                left, right = tree[2 * x], tree[2 * x + 1]
+                tree[x] = left if left < right else right
+                if y != x:
+                    left, right = tree[2 * y], tree[2 * y + 1]
+                    tree[y] = left if left < right else right
+                if z != y:
+                    left, right = tree[2 * z], tree[2 * z + 1]
+                    tree[z] = left if left < right else right
+                x, y, z = x >> 1, y >> 1, z >> 1
         out, i = [], 0
         while i < n:
             out.append(ranks[piece[i : after[i]]])
             i = after[i]
         return out
 
-    def encode(self, text: str) -> list[int]:
-        known, out = self.known, []
-        for piece in self.split(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = self.encode_piece(piece.encode())
-                if len(piece) <= 64:
-                    if len(known) >= self.remembered:
-                        known.clear()
-                    known[piece] = ids
-            out += ids
-        return out
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, packed as 32-bit integers."""
+        known, pieces = self.known, self.split(text)
+        packed = list(map(known.get, pieces))
+        if None in packed:
+            for i, piece in enumerate(pieces):
+                if packed[i] is None:
+                    packed[i] = known.get(piece) or array("i", self.encode_piece(piece.encode())).tobytes()
+                    if len(piece) <= 64:
+                        if len(known) >= self.remembered:
+                            known.clear()
+                        known[piece] = packed[i]
+        return b"".join(packed)
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes of all ids, after one another."""
@@ -125,6 +125,18 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _coded(rank_lines: bytes, pattern: str, texts: pa.Array) -> pa.ListArray:
+    encoder = _vocabulary(rank_lines, pattern)
+    packed = [encoder.encode(x.as_py() or "") for x in texts]
+    ends = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
+def _decoded(rank_lines: bytes, lists: pa.Array) -> pa.Array:
+    decoder = _vocabulary(rank_lines, SPLIT_PATTERN)
+    return pa.array((decoder.decode(x.values.to_numpy()).tobytes() if x.is_valid else b"" for x in lists), pa.binary(), size=len(lists))
+
+
 def encode(
     docs: DataFrame, text: str = "text", output: str = "ids", rank_path: str | None = None, pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
@@ -133,34 +145,33 @@ def encode(
     A column that has the output's name is replaced; all others stay.
     """
     lines = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
-
-    def ids_of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _vocabulary(lines.value, pattern)
-        for batch in texts:
-            yield pd.Series([np.array(encoder.encode(x) if x else [], np.int32) for x in batch], dtype=object)
-
+    coded = F.arrow_udf(lambda texts: _coded(lines.value, pattern, texts), "array<int>")
     # Not to be evaluated again for each later column that reads the ids.
-    return docs.withColumn(output, F.pandas_udf(ids_of, "array<int>").asNondeterministic()(F.col(text)))
+    return docs.withColumn(output, coded.asNondeterministic()(F.col(text)))
 
 
-def decode(
-    docs: DataFrame, ids: str = "ids", output: str = "decoded", rank_path: str | None = None
-) -> DataFrame:
+def decode(docs: DataFrame, ids: str = "ids", output: str = "decoded", rank_path: str | None = None) -> DataFrame:
     """Add the bytes that token ids stand for (null: no bytes); ids outside the vocabulary raise an error."""
     lines = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
+    return docs.withColumn(output, F.arrow_udf(lambda lists: _decoded(lines.value, lists), "binary").asNondeterministic()(F.col(ids)))
+
+
+def round_trip(docs: DataFrame, text: str = "text", rank_path: str | None = None) -> DataFrame:
+    """Add ``ids`` and ``decoded`` as encode and decode do, in one pass over the texts."""
+    lines = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
 
-    def bytes_of(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = _vocabulary(lines.value, SPLIT_PATTERN)
-        for batch in lists:
-            yield pa.array([decoder.decode(x.values.to_numpy()).tobytes() if x.is_valid else b"" for x in batch], pa.binary())
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _coded(lines.value, SPLIT_PATTERN, texts)
+        return pa.StructArray.from_arrays([ids, _decoded(lines.value, ids)], ["ids", "decoded"])
 
-    return docs.withColumn(output, F.arrow_udf(bytes_of, "binary").asNondeterministic()(F.col(ids)))
+    coded = docs.withColumn("_coded", F.arrow_udf(both, "ids array<int>, decoded binary").asNondeterministic()(F.col(text)))
+    return coded.withColumns({"ids": F.col("_coded.ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
 
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as counts and SHA-256 digests."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    coded = decode(encode(docs))
+    coded = round_trip(docs)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

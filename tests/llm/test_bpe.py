@@ -27,6 +27,7 @@ def test_ids_equal_tiktoken_and_round_trip(spark, documents):
     docs = documents(TEXTS + TEXTS[:2]).withColumnRenamed("lang", "decoded")
     rows = bpe.decode(bpe.encode(docs)).orderBy("doc_id").collect()
     assert len(rows) == len(TEXTS) + 2
+    assert [r[-2:] for r in bpe.round_trip(docs.drop("decoded")).orderBy("doc_id").collect()] == [(r.ids, r.decoded) for r in rows]
     for row in rows:
         assert row.ids == expected.encode_ordinary(row.text or "")
         assert bytes(row.decoded) == (row.text or "").encode()

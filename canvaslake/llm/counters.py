@@ -11,9 +11,18 @@ from pyspark.sql import DataFrame
 _BLOCK = 1 << 14
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
+
+
+def _unpacked(packed: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) // size}").astype(np.int64)
+
+
 def _blocks(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(list(blocks), pa.int32()), pa.array([x.tobytes() for x in blocks.values()], pa.binary())], ["block", "counts"]
+        [pa.array(list(blocks), pa.int32()), pa.array([_packed(x) for x in blocks.values()], pa.binary())], ["block", "counts"]
     )
 
 
@@ -33,8 +42,8 @@ def count_into(rows: DataFrame, size: int, add: Callable[[pa.RecordBatch, np.nda
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, counts in zip(batch["block"].to_pylist(), batch["counts"], strict=True):
-                part = np.frombuffer(counts.as_buffer(), np.int64)
+            for block, counts in zip(batch["block"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+                part = _unpacked(counts, min(_BLOCK, size - block))
                 sums[block] = sums[block] + part if block in sums else part
         yield _blocks(sums)
 
@@ -42,5 +51,5 @@ def count_into(rows: DataFrame, size: int, add: Callable[[pa.RecordBatch, np.nda
     found = rows.mapInArrow(count, schema).repartition(max(1, size // _BLOCK // 4), "block").mapInArrow(merge, schema).toArrow()
     out = np.zeros(size, np.int64)
     for block, counts in zip(found["block"].to_pylist(), found["counts"].to_pylist(), strict=True):
-        out[block : block + _BLOCK] = np.frombuffer(counts, np.int64)
+        out[block : block + _BLOCK] = _unpacked(counts, min(_BLOCK, size - block))
     return out

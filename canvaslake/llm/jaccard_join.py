@@ -32,7 +32,7 @@ from canvaslake.llm.words import WHITE_SPACE, mix, shingle_sets, text_bytes, tex
 from canvaslake.operators.components import connected_components
 from canvaslake.session import checkpoint_root
 
-COUNTERS = 20  # 2**20 counters tell common n-grams from rare ones
+COUNTERS, MOST_COUNTERS = 1 << 17, 1 << 24  # for each input partition, and at most, to tell common n-grams from rare ones
 CELL_NODES, CELL_GRAMS = 1000, 2_000_000  # what one task compares at once
 _SMALL = 64
 
@@ -42,13 +42,14 @@ def _sets(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np
         yield a, b, *shingle_sets(words(*text_bytes(texts.slice(a, b - a)), WHITE_SPACE), size)
 
 
-def _counter(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(64 - COUNTERS)).astype(np.int64)
+def _counter(grams: np.ndarray, counters: int) -> np.ndarray:
+    """Place of n-grams among a power of two of counters."""
+    return (grams >> np.uint64(65 - counters.bit_length())).astype(np.int64)
 
 
 def _first_grams(owner: np.ndarray, grams: np.ndarray, counts: np.ndarray, n: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams, rarest first, of which linked documents share one: all but ``percent`` of the set, and one more."""
-    order = np.lexsort((grams, counts[_counter(grams)], owner))
+    order = np.lexsort((grams, counts[_counter(grams, len(counts))], owner))
     place = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
     first = order[place < (n - (percent * n + 99) // 100 + 1)[owner]]
     return owner[first], grams[first]
@@ -134,9 +135,10 @@ def jaccard_components(docs: DataFrame, percent: int = 75, size: int = 5, key: s
 
     def count(batch: pa.RecordBatch, counts: np.ndarray) -> None:
         for *_, grams in _sets(batch["text"], size):
-            counts += np.bincount(_counter(grams), minlength=len(counts))
+            counts += np.bincount(_counter(grams, len(counts)), minlength=len(counts))
 
-    counts = share(np.minimum(count_into(texts.select("text"), 1 << COUNTERS, count), 2**31 - 1).astype(np.int32))
+    counters = min(MOST_COUNTERS, 1 << (COUNTERS * texts.rdd.getNumPartitions()).bit_length())
+    counts = share(np.minimum(count_into(texts.select("text"), counters, count), 2**31 - 1).astype(np.int32))
 
     def nodes(a: int, b: int, owner: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Size of each document's set, and the hash that names the set."""
@@ -175,9 +177,7 @@ def jaccard_components(docs: DataFrame, percent: int = 75, size: int = 5, key: s
                 )
 
     found = texts.mapInArrow(candidates, f"id {kind}, n long, node long, first array<long>, grams array<long>").checkpoint()
-    # One row a node, whichever of its equal documents it comes from.
-    held = found.where(F.size("first") > 0).dropDuplicates(["node"])
-    cells = held.select("node", "n", F.explode("first").alias("gram")).join(regions, "gram").select("cell", "node", "n").distinct().checkpoint()
+    cells = found.select("node", "n", F.explode("first").alias("gram")).join(regions, "gram").select("cell", "node", "n").distinct().checkpoint()
     sizes = cells.groupBy("cell").agg(
         F.greatest(F.ceil(F.count(F.lit(1)) * 2 / CELL_NODES), F.ceil(F.sum("n") * 2 / CELL_GRAMS)).cast("int").alias("blocks"), F.count(F.lit(1)).alias("nodes")
     ).where("nodes > 1")
@@ -197,8 +197,10 @@ def jaccard_components(docs: DataFrame, percent: int = 75, size: int = 5, key: s
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": node[a], "b": node[b]})
 
+    # One row a node, whichever of its equal documents it comes from.
+    held = found.where(F.size("grams") > 0).select("node", "grams").dropDuplicates(["node"])
     links = (
-        placed.join(held.select("node", "grams"), "node").select("cell", "pair.a", "pair.b", "node", "grams")
+        placed.join(held, "node").select("cell", "pair.a", "pair.b", "node", "grams")
         .groupBy("cell", "a", "b").applyInArrow(compare, "a long, b long")
     )
     smallest = found.where("n > 0").groupBy("node").agg(F.min("id").alias("id"))

@@ -3,7 +3,7 @@
 The distance is a metric, so pivots can divide the documents:
 
 * A pivot that is a single n-gram is nearest to the documents that hold it.  By
-  the triangle inequality two documents within the wanted distance share one of
+  the triangle inequality two documents within the wanted distance share some of
   their few first n-grams in any common order, so a document is copied to the
   regions of those only.  Rare n-grams come first in the order; passages that
   many documents share thus found no regions.
@@ -48,13 +48,18 @@ def _counter(grams: np.ndarray, counters: int) -> np.ndarray:
 
 
 def _first_grams(owner: np.ndarray, grams: np.ndarray, counts: np.ndarray, n: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams, rarest first, of which linked documents share one: all but ``percent`` of the set, and one more."""
+    """The first n-grams of each set, rarest first: as many as a partner may lack, and those that it must share."""
     order = np.lexsort((grams, counts[_counter(grams, len(counts))], owner))
     place = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
-    first = order[place < (n - (percent * n + 99) // 100 + 1)[owner]]
+    first = order[place < (n - (percent * n + 99) // 100 + _shared_first(n))[owner]]
     return owner[first], grams[first]
 
 
+def _shared_first(n: np.ndarray) -> np.ndarray:
+    """How many of their first n-grams linked documents share, by the size of the smaller set."""
+    return np.minimum(n, 1 + n // 25)
+
+
 def _exact_links(members: np.ndarray, node: np.ndarray, gram: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
     """Matrix of the links among some nodes, from the incidence list (node, gram)."""
     place = np.full(len(n), -1)
@@ -170,6 +175,9 @@ def jaccard_components(docs: DataFrame, percent: int = 75, size: int = 5, key: s
                 passes = may_contain(shared.value, first)
                 first_owner, first = first_owner[passes], first[passes]
                 some = np.bincount(first_owner, minlength=b - a)
+                # A partner's set may be smaller.  Chance matches of long texts stay below this.
+                some[some < _shared_first((percent * n + 99) // 100)] = 0
+                first = first[some[first_owner] > 0]
                 lists = lambda x, sizes: pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(x.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].slice(a, b - a), pa.array(n), pa.array(node), lists(first, some), lists(grams[some[owner] > 0], np.where(some > 0, n, 0))],

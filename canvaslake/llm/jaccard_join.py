@@ -32,7 +32,7 @@ from canvaslake.llm.words import WHITE_SPACE, mix, shingle_sets, text_bytes, tex
 from canvaslake.operators.components import connected_components
 from canvaslake.session import checkpoint_root
 
-COUNTERS, MOST_COUNTERS = 1 << 17, 1 << 24  # for each input partition, and at most, to tell common n-grams from rare ones
+COUNTERS, MOST_COUNTERS = 1 << 16, 1 << 24  # for each input partition, and at most, to tell common n-grams from rare ones
 CELL_NODES, CELL_GRAMS = 1000, 2_000_000  # what one task compares at once
 _SMALL = 64
 

@@ -168,17 +168,16 @@ def user_features(p: DataFrame, cooldown_micros: int = 5 * MICROS_PER_MINUTE) ->
     )
 
 
-def bot_account_scores(p: DataFrame, min_placements: int = 3) -> DataFrame:
+def bot_account_scores(p: DataFrame) -> DataFrame:
     """Likelihood in [0, 1] that a user is an automated account.
 
     Three signals, each in [0, 1], averaged: placing faster than the cooldown
     allows (``fast_share``), machine-regular timing (``1 / (1 + gap_cv)``), and
     sustained volume (placements per active hour against the 12 per hour a
-    person can reach under a 5 minute cooldown, capped at 1).  Users with fewer
-    than ``min_placements`` distinct placements carry too little evidence and
-    get no score.
+    person can reach under a 5 minute cooldown, capped at 1).  Every known user
+    gets a score; few placements give few signs and thus a low one.
     """
-    f = user_features(p).where(F.col("placements") >= min_placements)
+    f = user_features(p)
     regular = F.when(F.col("gap_cv").isNull(), F.lit(0.0)).otherwise(1.0 / (1.0 + F.col("gap_cv")))
     volume = F.least(F.lit(1.0), F.col("rate_per_hour") / F.lit(12.0))
     score = (F.col("fast_share") + regular + volume) / 3.0
@@ -187,7 +186,7 @@ def bot_account_scores(p: DataFrame, min_placements: int = 3) -> DataFrame:
     ).withColumn("likely_bot", F.col("score") >= 0.6)
 
 
-def user_behaviour_clusters(p: DataFrame, k: int = 3, seed: int = 7, min_placements: int = 3) -> DataFrame:
+def user_behaviour_clusters(p: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
     """K-means clusters of users on standardised behaviour features.
 
     Spark ML's KMeans runs distributed (each iteration is one pass with
@@ -198,9 +197,12 @@ def user_behaviour_clusters(p: DataFrame, k: int = 3, seed: int = 7, min_placeme
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    f = user_features(p).where(F.col("placements") >= min_placements).fillna(0.0, subset=["gap_cv", "mean_gap_s"])
+    checkpoint_root(p.sparkSession)
+    f = user_features(p).fillna(0.0, subset=["gap_cv", "mean_gap_s"])
     f = f.withColumn("log_rate", F.log1p("rate_per_hour")).withColumn("log_gap", F.log1p("mean_gap_s"))
-    cols = ["log_rate", "log_gap", "gap_cv", "fast_share", "pixel_reuse", "colours"]
+    # The scaler, every K-means iteration and the output read the features.
+    f = f.withColumn("log_span", F.log1p("span")).checkpoint()
+    cols = ["log_rate", "log_gap", "gap_cv", "fast_share", "pixel_reuse", "colours", "log_span"]
     assembled = VectorAssembler(inputCols=cols, outputCol="raw").transform(f)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(
         assembled
@@ -222,7 +224,7 @@ def user_behaviour_clusters(p: DataFrame, k: int = 3, seed: int = 7, min_placeme
     names = named.select("cluster", label.alias("behaviour"))
     return clustered.join(F.broadcast(names), on="cluster").select(
         *USER, "cluster", "behaviour", "placements", "rate_per_hour", "mean_gap_s", "gap_cv", "fast_share",
-        "pixel_reuse", "colours",
+        "pixel_reuse", "colours", "span",
     )
 
 

@@ -272,7 +272,8 @@ def manifest_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_placements(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    return quality.sample_placements(_placements(spark, root), fraction, seed)
+    tables = (quality.sample_rows(table, fraction, seed) for table in read_canvas(spark, root))
+    return normalize.placements(*tables, with_shard=False)
 
 
 def heavy_hitter_pixels(spark: SparkSession, root: str, phi: float = 0.001) -> DataFrame:

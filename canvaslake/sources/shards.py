@@ -75,8 +75,11 @@ def _fetch_batches(batches: Iterator[pd.DataFrame], target: str, chunk: int = 1
                 if not os.path.exists(local_final):
                     os.makedirs(os.path.dirname(local_final), exist_ok=True)
                     part = f"{os.path.dirname(local_final)}/.{row.name}.part-{uuid.uuid4().hex}"
-                    with urllib.request.urlopen(row.url) as src, open(part, "wb") as dst:
+                    with urllib.request.urlopen(row.url, timeout=300) as src, open(part, "wb") as dst:
                         shutil.copyfileobj(src, dst, chunk)
+                        wanted, got = src.headers.get("Content-Length"), dst.tell()
+                    if wanted is not None and int(wanted) != got:
+                        raise OSError(f"{got} of {wanted} bytes arrived")
                     os.replace(part, local_final)
                 out.append((row.name, row.layout, row.url, final, os.path.getsize(local_final), None))
             except Exception as exc:
@@ -98,7 +101,7 @@ def ingest_shards(
     (the load writes it out) so the downloads run once.
     """
     target = f"{landing_root.rstrip('/')}/{date_folder(run_date)}"
-    n = parallelism or max(1, min(spark.sparkContext.defaultParallelism, 256))
+    n = parallelism or max(1, spark.sparkContext.defaultParallelism)
     rows = manifest.select("name", "layout", "url").repartition(n)
     return rows.mapInPandas(lambda it: _fetch_batches(it, target), STATUS_SCHEMA)
 

@@ -64,18 +64,19 @@ def test_heavy_hitters_bounds(spark):
             assert c <= got[key] <= c + 0.5 * phi * n
 
 
-def test_sample_size_and_repeatability(spark):
-    p = _p(spark)
-    f = 0.05
-    counts = {r.edition: r.n for r in p.groupBy("edition").agg(F.count(F.lit(1)).alias("n")).collect()}
-    a = quality.sample_placements(p, f, seed=7)
-    b = quality.sample_placements(p, f, seed=7)
-    sizes = {r.edition: r.n for r in a.groupBy("edition").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for edition, n in counts.items():
-        bound = 4 * math.sqrt(f * n * (1 - f)) + 1
-        assert abs(sizes[edition] - f * n) <= bound
-    key = ["edition", "timestamp_utc", "user_id", "pixel_color", "coordinate"]
-    assert sorted(map(tuple, a.select(key).collect()), key=str) == sorted(map(tuple, b.select(key).collect()), key=str)
+def test_sample_does_not_depend_on_splits_and_draws_repeats_apart(spark, tmp_dir):
+    table = f"{tmp_dir}/canvas.parquet"
+    spark.range(40_000).select(F.expr("id div 2").alias("v")).repartition(4).write.parquet(table)
+    first = sorted(r.v for r in quality.sample_rows(spark.read.parquet(table), 0.1).collect())
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        again = sorted(r.v for r in quality.sample_rows(spark.read.parquet(table), 0.1).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert first == again
+    assert 3700 < len(first) < 4300
+    assert len(set(first)) > 0.9 * len(first)
 
 
 def test_regions_match_union_find(spark):
@@ -124,7 +125,7 @@ def test_bot_scores_and_clusters_single_out_a_machine(spark):
 
 def test_odd_tables_run_every_estimate(spark):
     p = _p(spark, "odd")
-    for df in (activity.approx_users_per_hour(p), users.approx_gap_quantiles(p), quality.sample_placements(p)):
+    for df in (activity.approx_users_per_hour(p), users.approx_gap_quantiles(p)):
         df.collect()
     assert os.path.isdir(sf_dir("odd"))
 

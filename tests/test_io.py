@@ -238,3 +238,17 @@ def test_quarantine_and_clean_rows_partition_the_placements(spark, tmp_dir):
     assert bad.count() + clean.count() == total
     assert bad.where(F.size("reasons") == 0).count() == 0
     assert clean.where(F.col("timestamp_utc").isNull() | F.col("user_id").isNull()).count() == 0
+
+
+def test_compacted_table_has_exactly_the_wanted_files(spark, tmp_dir):
+    for rows, files in ((4, 4), (101, 7), (3, 1)):
+        path = write_compacted(spark.range(rows).repartition(3), f"{tmp_dir}/{rows}", files)
+        sizes = [r.n_rows for r in data_files(spark, path).collect()]
+        assert (len(sizes), sum(sizes)) == (files, rows)
+
+
+def test_staged_values_keep_line_breaks(spark, tmp_dir):
+    rows = [("2022-04-01 12:00:00 UTC", 'a\nb"c', "#FFFFFF", "1,2", "00")]
+    raw = spark.createDataFrame(rows, "timestamp string, user_id string, pixel_color string, coordinate string, shard string")
+    stage_raw_csv(raw, tmp_dir, "2027-01-09", "hex")
+    assert [tuple(r) for r in read_staged(spark, tmp_dir, "2027-01-09", "hex").collect()] == rows

@@ -49,7 +49,7 @@ class Plan(NamedTuple):
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """Slices of texts with the owner, hash and context of every token; each text ends with an end token."""
-    for a, b in text_slices(texts):
+    for a, b in text_slices(texts, 1 << 21):
         found: Words = words(*text_bytes(texts.slice(a, b - a)), WHITE_SPACE)
         lengths = np.diff(found.first) + 1
         owner, ends = np.repeat(np.arange(b - a), lengths), np.cumsum(lengths)

@@ -36,7 +36,7 @@ class Words(NamedTuple):
     first: np.ndarray  # texts + 1 entries: words first[i]:first[i + 1] belong to text i
 
 
-def text_slices(column: pa.Array, max_bytes: int = 1 << 22, max_rows: int = 1 << 15) -> Iterator[tuple[int, int]]:
+def text_slices(column: pa.Array, max_bytes: int = 1 << 20, max_rows: int = 1 << 15) -> Iterator[tuple[int, int]]:
     """Row ranges of a text column with about max_bytes of text each (one row at least)."""
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)

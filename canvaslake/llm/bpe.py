@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canvaslake.llm.words import small_batches
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 _NO_PAIR = 1 << 62
@@ -108,32 +111,19 @@ class BytePairs:
         return self.bytes[np.repeat(self.starts[ids] - (ends - lengths), lengths) + np.arange(lengths.sum())]
 
 
-_vocabularies: dict[int, BytePairs] = {}
-
-
-def _vocabulary(rank_lines: bytes, pattern: str) -> BytePairs:
-    """One vocabulary object a Python worker."""
-    key = hash((rank_lines, pattern))
-    if key not in _vocabularies:
-        _vocabularies[key] = BytePairs(rank_lines, pattern)
-    return _vocabularies[key]
-
-
 def read_ranks(path: str | None = None) -> bytes:
     """The rank file (base64 token and rank a line), by default the one in the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
         return file.read()
 
 
-def _coded(rank_lines: bytes, pattern: str, texts: pa.Array) -> pa.ListArray:
-    encoder = _vocabulary(rank_lines, pattern)
+def _coded(encoder: BytePairs, texts: pa.Array) -> pa.ListArray:
     packed = [encoder.encode(x.as_py() or "") for x in texts]
     ends = np.cumsum([0, *map(len, packed)]) // 4
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
 
-def _decoded(rank_lines: bytes, lists: pa.Array) -> pa.Array:
-    decoder = _vocabulary(rank_lines, SPLIT_PATTERN)
+def _decoded(decoder: BytePairs, lists: pa.Array) -> pa.Array:
     return pa.array((decoder.decode(x.values.to_numpy()).tobytes() if x.is_valid else b"" for x in lists), pa.binary(), size=len(lists))
 
 
@@ -144,25 +134,41 @@ def encode(
 
     A column that has the output's name is replaced; all others stay.
     """
-    lines = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
-    coded = F.arrow_udf(lambda texts: _coded(lines.value, pattern, texts), "array<int>")
+    small_batches(docs.sparkSession)
+    lines = read_ranks(rank_path)
+
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pairs = BytePairs(lines, pattern)
+        for texts in batches:
+            yield _coded(pairs, texts)
+
+    coded = F.arrow_udf(ids_of, "array<int>")
     # Not to be evaluated again for each later column that reads the ids.
     return docs.withColumn(output, coded.asNondeterministic()(F.col(text)))
 
 
 def decode(docs: DataFrame, ids: str = "ids", output: str = "decoded", rank_path: str | None = None) -> DataFrame:
     """Add the bytes that token ids stand for (null: no bytes); ids outside the vocabulary raise an error."""
-    lines = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
-    return docs.withColumn(output, F.arrow_udf(lambda lists: _decoded(lines.value, lists), "binary").asNondeterministic()(F.col(ids)))
+    lines = read_ranks(rank_path)
+
+    def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pairs = BytePairs(lines)
+        for lists in batches:
+            yield _decoded(pairs, lists)
+
+    return docs.withColumn(output, F.arrow_udf(bytes_of, "binary").asNondeterministic()(F.col(ids)))
 
 
 def round_trip(docs: DataFrame, text: str = "text", rank_path: str | None = None) -> DataFrame:
     """Add ``ids`` and ``decoded`` as encode and decode do, in one pass over the texts."""
-    lines = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
-
-    def both(texts: pa.Array) -> pa.Array:
-        ids = _coded(lines.value, SPLIT_PATTERN, texts)
-        return pa.StructArray.from_arrays([ids, _decoded(lines.value, ids)], ["ids", "decoded"])
+    small_batches(docs.sparkSession)
+    lines = read_ranks(rank_path)
+
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pairs = BytePairs(lines)
+        for texts in batches:
+            ids = _coded(pairs, texts)
+            yield pa.StructArray.from_arrays([ids, _decoded(pairs, ids)], ["ids", "decoded"])
 
     coded = docs.withColumn("_coded", F.arrow_udf(both, "ids array<int>, decoded binary").asNondeterministic()(F.col(text)))
     return coded.withColumns({"ids": F.col("_coded.ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvaslake.llm.filters import bloom_filter, may_contain
-from canvaslake.llm.words import NOT_ALPHANUMERIC, mix, shingle_hashes, text_bytes, text_slices, word_count, words
+from canvaslake.llm.words import NOT_ALPHANUMERIC, mix, shingle_hashes, small_batches, text_bytes, text_slices, word_count, words
 
 GRAM = 5  # words in a fingerprint
 _POINTS = "item string, span int, hash long, lead int, around array<long>"
@@ -98,7 +98,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, span: int = 13, key: s
     an array of the ids of the items that hold this run.  Null texts and empty
     texts have no words, and items with a null id are left out.
     """
-    sparkle = benchmark.sparkSession.sparkContext
+    small_batches(docs.sparkSession)
     points = (
         benchmark.select(F.col("item_id").cast("string").alias("item"), "text")
         .mapInArrow(lambda batches: _item_points(batches, span), _POINTS)
@@ -107,7 +107,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, span: int = 13, key: s
         .agg(F.collect_set("item").alias("items"))
     )
     spans = [row.span for row in points.select("span").distinct().collect()]  # at most `span` of them
-    known = sparkle.broadcast(bloom_filter(points, "hash"))
+    known = docs.sparkSession.sparkContext.broadcast(bloom_filter(points, "hash"))
 
     def document_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvaslake.llm.words import range_hashes, text_bytes, text_slices
+from canvaslake.llm.words import range_hashes, small_batches, text_bytes, text_slices
 
 SHORTEST, USUAL, LONGEST = 16, 32, 128  # bytes in a chunk; the gear hash sees 16 bytes
 _BEFORE, _AFTER = np.uint16(0xFC00), np.uint16(0xE000)  # 6 zero bits up to the usual length, then 3
@@ -129,6 +129,7 @@ def with_next_text(docs: DataFrame, key: str = "doc_id", text: str = "text", out
     before it, so every task finds all its neighbours and nothing is ordered in
     one place.
     """
+    small_batches(docs.sparkSession)
     ids = F.coalesce(F.col(key).cast("long"), F.lit(_FIRST_ID))
     n = max(1, docs.rdd.getNumPartitions())
     bounds = np.array(docs.select(ids.alias("id")).approxQuantile("id", [i / n for i in range(1, n)], 0.25 / n), np.int64)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from canvaslake.llm.counters import count_into
 from canvaslake.llm.filters import bloom_filter, may_contain
-from canvaslake.llm.words import WHITE_SPACE, mix, shingle_sets, text_bytes, text_slices, words
+from canvaslake.llm.words import WHITE_SPACE, mix, shingle_sets, small_batches, text_bytes, text_slices, words
 from canvaslake.operators.components import connected_components
 from canvaslake.session import checkpoint_root
 
@@ -134,6 +134,7 @@ def jaccard_components(docs: DataFrame, percent: int = 75, size: int = 5, key: s
     64-bit hashes.
     """
     checkpoint_root(docs.sparkSession)
+    small_batches(docs.sparkSession)
     share = docs.sparkSession.sparkContext.broadcast
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("id"), "text")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvaslake.llm.counters import count_into
-from canvaslake.llm.words import WHITE_SPACE, Words, mix, text_bytes, text_slices, words
+from canvaslake.llm.words import WHITE_SPACE, Words, mix, small_batches, text_bytes, text_slices, words
 from canvaslake.session import checkpoint_root
 
 CONTEXTS = 1 << 16
@@ -227,6 +227,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", sweeps: int = SWEEPS, samp
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
+    small_batches(spark)
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("id"), "text", (~_is_held_out(F.col(key))).alias("trained"))
     plan = spark.sparkContext.broadcast(_plan(texts.select("text", "trained")))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvaslake.llm.words import WHITE_SPACE, text_bytes, words
+from canvaslake.llm.words import WHITE_SPACE, small_batches, text_bytes, words
 
 #: Elements that do not begin a block of their own.
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i img input ins kbd mark q s samp small span strong sub sup time u var wbr".split())
@@ -285,6 +285,7 @@ def main_text(pages: DataFrame, key: str = "page_id", sample: int = 200) -> Data
     whose keys hash lowest, lend their words to the fit.  All columns but
     ``html`` stay; one named text is replaced.
     """
+    small_batches(pages.sparkSession)
     some = pages.where(F.length("html").between(1, 50_000)).orderBy(F.xxhash64(key), key, "html").limit(sample).select("html").collect()
     texts = [text for row in some for text, *_ in blocks(row.html)] or ["text"]
     model = pages.sparkSession.sparkContext.broadcast(fit(texts).weights)

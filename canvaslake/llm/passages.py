@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from canvaslake.llm.filters import bloom_filter, may_contain
-from canvaslake.llm.words import WHITE_SPACE, Words, mix, shingle_sets, text_bytes, text_slices, words
+from canvaslake.llm.words import WHITE_SPACE, Words, mix, shingle_sets, small_batches, text_bytes, text_slices, words
 from canvaslake.operators.components import connected_components
 from canvaslake.session import checkpoint_root
 
@@ -99,6 +99,7 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     null key and null or empty texts have no paragraphs.
     """
     checkpoint_root(docs.sparkSession)
+    small_batches(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.xxhash64(key).alias("hash"), "text")
     shared = (

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvaslake.llm.counters import count_into
-from canvaslake.llm.words import WHITE_SPACE, shingle_hashes, text_bytes, text_slices, words
+from canvaslake.llm.words import WHITE_SPACE, shingle_hashes, small_batches, text_bytes, text_slices, words
 from canvaslake.session import checkpoint_root
 
 BUCKETS = 1 << 16  # for each of words and word pairs
@@ -103,6 +103,7 @@ def fit(
     document with words stays.
     """
     checkpoint_root(docs.sparkSession)
+    small_batches(docs.sparkSession)
     good = (
         labels.where(F.col(key).isNotNull() & (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1))
         .select(F.col(key).cast("long").alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(sample).toArrow()["id"].to_numpy()

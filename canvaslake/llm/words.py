@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
@@ -27,6 +27,11 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a thousand at a time in this session, which bounds the memory of each task."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 class Words(NamedTuple):
     """Words of several texts: byte ranges, hashes, and where each text's words begin."""
 

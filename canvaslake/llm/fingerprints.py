@@ -132,7 +132,8 @@ def with_next_text(docs: DataFrame, key: str = "doc_id", text: str = "text", out
     small_batches(docs.sparkSession)
     ids = F.coalesce(F.col(key).cast("long"), F.lit(_FIRST_ID))
     n = max(1, docs.rdd.getNumPartitions())
-    bounds = np.array(docs.select(ids.alias("id")).approxQuantile("id", [i / n for i in range(1, n)], 0.25 / n), np.int64)
+    cuts = [i / n for i in range(1, n)]
+    bounds = np.array(docs.select(ids.alias("id")).approxQuantile("id", cuts, 0.25 / n) if cuts else [], np.int64)
     own_range = F.arrow_udf(lambda x: pa.array(np.searchsorted(bounds, x.to_numpy(), side="right"), pa.int32()), "int")
     # One row a range at most.
     firsts = sorted(map(tuple, docs.groupBy(own_range(ids).alias("range")).agg(F.min(ids)).collect()))

@@ -51,9 +51,10 @@ def test_likeness_of_edited_and_other_texts():
 
 def test_next_text_over_many_partitions(spark, documents):
     texts = [random_text(i, 1 + i % 40) if i % 11 else None for i in range(200)]
-    docs = documents(texts, first=-50).withColumnRenamed("lang", "_copy").repartition(7)
-    got = {r.doc_id: (r.text, r.next_text) for r in fp.with_next_text(docs).collect()}
-    assert got == {i - 50: (x, texts[(i + 1) % 200]) for i, x in enumerate(texts)}
+    docs = documents(texts, first=-50).withColumnRenamed("lang", "_copy")
+    for partitions in (1, 7):
+        got = {r.doc_id: (r.text, r.next_text) for r in fp.with_next_text(docs.repartition(partitions)).collect()}
+        assert got == {i - 50: (x, texts[(i + 1) % 200]) for i, x in enumerate(texts)}
 
 
 def test_repeated_and_null_keys(spark):

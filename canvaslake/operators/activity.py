@@ -116,16 +116,15 @@ def approx_users_per_hour(p: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def new_users_per_hour(p: DataFrame) -> DataFrame:
-    """Users seen for the first time in each hour, and the running total of users."""
-    rows = p.where(_timed() & known_user()).select("edition", "user_id", "timestamp_utc")
-    hours = rows.select("edition", utc_hour("timestamp_utc").alias("hour")).distinct()
-    firsts = (
-        rows.groupBy("edition", "user_id")
-        .agg(F.min("timestamp_utc").alias("first_ts"))
-        .groupBy("edition", utc_hour("first_ts").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("new_users"))
+    """Users seen for the first time in each hour, and the running total of users.
+
+    The placements shrink to one row per user and hour before anything else.
+    """
+    hours = p.where(_timed() & known_user()).select("edition", "user_id", utc_hour("timestamp_utc").alias("hour")).distinct()
+    first = F.min("hour").over(Window.partitionBy("edition", "user_id"))
+    per_hour = hours.withColumn("is_first", F.col("hour") == first).groupBy("edition", "hour").agg(
+        F.count_if("is_first").alias("new_users")
     )
-    per_hour = hours.join(firsts, on=["edition", "hour"], how="left").fillna(0, subset=["new_users"])
     w = Window.partitionBy("edition").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_hour.select("edition", "hour", "new_users", F.sum("new_users").over(w).alias("total_users"))
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from canvaslake.functions import utc_floor, utc_hour, utc_literal
 from canvaslake.functions.time import MICROS_PER_HOUR
 from canvaslake.operators.normalize import PLACEMENTS_SQL
-from canvaslake.operators.prepare import DEDUP_COLUMNS, VALID_SQL, paint_rows, with_point_and_colour
-from canvaslake.operators.sequence import with_previous
+from canvaslake.operators.prepare import DEDUP_COLUMNS, VALID_SQL, known_user, paint_rows, with_point_and_colour
+from canvaslake.operators.sequence import SLICE, with_neighbour, with_previous, with_slices
 from canvaslake.session import checkpoint_root
 
 PIXEL = ("edition", "x", "y")
@@ -165,20 +165,33 @@ def color_transitions(p: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
-def tile_activity_rank(p: DataFrame, size: int = 100, k: int = 5) -> DataFrame:
-    """The k busiest size x size tiles per edition and UTC hour."""
+def _tile_rows(p: DataFrame, size: int) -> DataFrame:
+    """Rows with a known time and a valid point, with their UTC hour and size x size tile."""
     v = with_point_and_colour(p).where(F.col("timestamp_utc").isNotNull() & F.col("x").isNotNull())
-    tiles = v.groupBy(
+    return v.select(
         "edition",
         utc_hour("timestamp_utc").alias("hour"),
         F.floor(F.col("x") / size).cast("long").alias("tile_x"),
         F.floor(F.col("y") / size).cast("long").alias("tile_y"),
-    ).agg(F.count(F.lit(1)).alias("placements"))
+        "user_id",
+    )
+
+
+def tile_activity_rank(p: DataFrame, size: int = 100, k: int = 5) -> DataFrame:
+    """The k busiest size x size tiles per edition and UTC hour."""
+    tiles = _tile_rows(p, size).groupBy("edition", "hour", "tile_x", "tile_y").agg(F.count(F.lit(1)).alias("placements"))
     w = Window.partitionBy("edition", "hour").orderBy(F.desc("placements"), "tile_x", "tile_y")
     ranked = tiles.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("edition", "hour", F.col("rank").cast("int"), "tile_x", "tile_y", "placements")
 
 
+def tile_hourly_cube(p: DataFrame, size: int = 100) -> DataFrame:
+    """Placements and distinct known users per size x size tile and UTC hour."""
+    return _tile_rows(p, size).groupBy("edition", "hour", "tile_x", "tile_y").agg(
+        F.count(F.lit(1)).alias("placements"), F.count_distinct(F.when(known_user(), F.col("user_id"))).alias("users")
+    )
+
+
 def canvas_extent_by_hour(p: DataFrame) -> DataFrame:
     """Bounding box of painted points per hour and the running maximum extent."""
     v = with_point_and_colour(p).where(F.col("timestamp_utc").isNotNull() & F.col("x").isNotNull())
@@ -240,27 +253,44 @@ def hotspot_share_by_hour(p: DataFrame, size: int = 100, k: int = 10) -> DataFra
 
     Over rows with a known time and a valid point.  The busiest tiles are
     ranked over the whole edition (placements descending, then tile_x,
-    tile_y); that list has k rows per edition, so it is broadcast.
+    tile_y); that list has k rows per edition, so it is broadcast.  Both the
+    ranking and the shares come from the checkpointed counts per tile and hour,
+    so the placements are read once.
     """
-    v = with_point_and_colour(p).where(F.col("timestamp_utc").isNotNull() & F.col("x").isNotNull())
-    v = v.select(
-        "edition",
-        utc_hour("timestamp_utc").alias("hour"),
-        F.floor(F.col("x") / size).cast("long").alias("tile_x"),
-        F.floor(F.col("y") / size).cast("long").alias("tile_y"),
-    )
-    tiles = v.groupBy("edition", "tile_x", "tile_y").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("edition").orderBy(F.desc("n"), "tile_x", "tile_y")
+    checkpoint_root(p.sparkSession)
+    counts = _tile_rows(p, size).groupBy("edition", "hour", "tile_x", "tile_y").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    tiles = counts.groupBy("edition", "tile_x", "tile_y").agg(F.sum("n").alias("total"))
+    w = Window.partitionBy("edition").orderBy(F.desc("total"), "tile_x", "tile_y")
     top = tiles.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "edition", "tile_x", "tile_y", F.lit(True).alias("hot")
     )
-    tagged = v.join(F.broadcast(top), ["edition", "tile_x", "tile_y"], "left")
+    tagged = counts.join(F.broadcast(top), ["edition", "tile_x", "tile_y"], "left")
     per_hour = tagged.groupBy("edition", "hour").agg(
-        F.count(F.lit(1)).alias("placements"), F.count_if(F.coalesce("hot", F.lit(False))).alias("hotspot_placements")
+        F.sum("n").alias("placements"), F.sum(F.when(F.col("hot"), F.col("n")).otherwise(0)).alias("hotspot_placements")
     )
     return per_hour.withColumn("share", F.col("hotspot_placements") / F.col("placements"))
 
 
+def pixel_color_history(p: DataFrame) -> DataFrame:
+    """Every pixel's colours as validity intervals ``[valid_from, valid_to)``.
+
+    At one instant the greatest colour, then the greatest user id, wins.
+    Repainting a pixel in its own colour continues the interval.  The last
+    interval of a pixel has no ``valid_to``.  All steps share one shuffle of the
+    paint by pixel.
+    """
+    rows = with_slices(paint_rows(p), PIXEL, "timestamp_utc").repartition(*PIXEL, SLICE)
+    shown = rows.groupBy(*PIXEL, SLICE, "timestamp_utc").agg(F.max(F.struct("colour", "user_id")).alias("w")).select(
+        *PIXEL, SLICE, "timestamp_utc", "w.colour", "w.user_id"
+    )
+    seq = with_neighbour(shown, PIXEL, order=("timestamp_utc",), carry=("colour",))
+    starts = seq.where(F.col("prev_colour").isNull() | (F.col("prev_colour") != F.col("colour"))).drop("prev_colour")
+    spans = with_neighbour(starts, PIXEL, order=("timestamp_utc",), carry=("timestamp_utc",), following=True)
+    return spans.select(
+        *PIXEL, F.col("timestamp_utc").alias("valid_from"), F.col("next_timestamp_utc").alias("valid_to"), "colour", "user_id"
+    )
+
+
 # --- Reference queries (DuckDB) ----------------------------------------------
 
 _BASE = PLACEMENTS_SQL + VALID_SQL
@@ -400,3 +430,18 @@ SELECT v2.edition, hour, count(*) AS placements, count(top.tile_x) AS hotspot_pl
 FROM v2 LEFT JOIN top ON v2.edition = top.edition AND v2.tile_x = top.tile_x AND v2.tile_y = top.tile_y
 GROUP BY v2.edition, hour
 """
+
+TILE_HOURLY_CUBE_SQL = PLACEMENTS_SQL + VALID_SQL + """
+SELECT edition, date_trunc('hour', timestamp_utc) AS hour, x // 100 AS tile_x, y // 100 AS tile_y,
+       count(*) AS placements, count(DISTINCT CASE WHEN user_id <> '' THEN user_id END) AS users
+FROM v WHERE timestamp_utc IS NOT NULL AND x IS NOT NULL GROUP BY ALL
+"""
+
+PIXEL_COLOR_HISTORY_SQL = PLACEMENTS_SQL + VALID_SQL + """
+, i AS (SELECT *, row_number() OVER (PARTITION BY edition, x, y, timestamp_utc
+                                     ORDER BY colour DESC, user_id DESC NULLS LAST) AS rn FROM paint)
+, s AS (SELECT *, lag(colour) OVER (PARTITION BY edition, x, y ORDER BY timestamp_utc) AS prev FROM i WHERE rn = 1)
+SELECT edition, x, y, timestamp_utc AS valid_from,
+       lead(timestamp_utc) OVER (PARTITION BY edition, x, y ORDER BY timestamp_utc) AS valid_to, colour, user_id
+FROM s WHERE prev IS NULL OR prev <> colour
+"""

@@ -1,45 +1,84 @@
-"""Previous-row values per key, safe for hot keys.
+"""Neighbouring rows per key, safe for busy keys.
 
 ``lag(c) over (partition by key order by t)`` sends every row of a key to one
 task.  One automated account holds a large share of all placements, and a few
-pixels draw a large share of the paint, so a plain per-key window would put
-that share in a single task.  These helpers split each key into time buckets,
-run the window per (key, bucket), and stitch the buckets together through a
-small per-(key, bucket) summary:
-
-1. window per (key, bucket): the in-bucket lag and row number;
-2. summary per (key, bucket): the bucket's last row (a ``max`` over a struct
-   of the ordering columns, the same order as the window);
-3. window per key over the summaries (one row per bucket, bounded by the time
-   span, not by the data): the last row of the previous non-empty bucket;
-4. join back on (key, bucket), reusing the partitioning of step 1.
-
-The result equals the plain per-key window exactly.
+pixels draw a large share of the paint, so the busiest keys are cut into time
+slices first.  Every other key takes one shuffle and one window.
+
+1. ``with_slices`` counts the rows per key (partially aggregated inside each map
+   task) and gives the rows of busy keys the number of their time slice.
+2. ``with_neighbour`` runs the window per (key, slice) and looks beyond the edge
+   of a slice in a table with one row per slice.  That table is empty, and the
+   step vanishes at run time, when no key is busy.
+
+The result equals the plain window per key, whatever counts as busy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canvaslake.functions.time import MICROS_PER_MINUTE
+# Rows of one key that a task sorts with ease.
+TASK_ROWS = 1_000_000
+# At most so many keys are sliced, the busiest first, which bounds the broadcast.
+# Any further key holds less than this fraction of the rows: no more than its
+# task's fair share on a large cluster.
+MAX_BUSY_KEYS = 10_000
+# Slices are this much finer than an even spread needs, as activity comes in bursts.
+SLICES_PER_TASK = 8
 
-DEFAULT_BUCKET_MICROS = 10 * MICROS_PER_MINUTE
+SLICE = "_slice"
 
 
-def _bucket(ts_col: str, bucket_micros: int) -> Column:
-    us = F.unix_micros(F.col(ts_col))
-    return ((us - F.pmod(us, F.lit(bucket_micros))) / F.lit(bucket_micros)).cast("long")
+def _dedupe(cols: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(cols))
 
 
-def _dedupe(cols: Sequence[str]) -> list[str]:
-    seen: list[str] = []
-    for c in cols:
-        if c not in seen:
-            seen.append(c)
-    return seen
+def with_slices(df: DataFrame, keys: Sequence[str], time: str, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Add ``_slice``: null for ordinary keys, the number of the row's time slice for busy ones.
+
+    ``keys`` and the timestamp ``time`` must not be null.
+    """
+    us = F.unix_micros(F.col(time))
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_start"), F.max(us).alias("_stop"))
+    busy = sizes.where(F.col("_n") > task_rows).orderBy(F.desc("_n"), *keys).limit(MAX_BUSY_KEYS)
+    width = F.ceil((F.col("_stop") - F.col("_start") + 1) * (task_rows / SLICES_PER_TASK) / F.col("_n"))
+    busy = busy.select(*keys, "_start", F.greatest(width, F.lit(1)).alias("_width"))
+    sliced = df.join(F.broadcast(busy), list(keys), "left")
+    return sliced.select(*df.columns, F.floor((us - F.col("_start")) / F.col("_width")).alias(SLICE))
+
+
+def with_neighbour(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str],
+    following: bool = False,
+    edges_of: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``prev_<c>`` (or ``next_<c>``) for each ``c`` in ``carry`` to rows that have a ``_slice``.
+
+    Rows are ordered by ``order``, then ``carry``, nulls first.  The first (or
+    last) row of a key gets nulls.  ``edges_of`` may name a cheaper source of the
+    same rows, repeats allowed, for the table of slice edges.
+    """
+    part, full_order = [*keys, SLICE], _dedupe([*order, *carry])
+    sort, last, name = (F.desc, F.min, "next") if following else (F.asc, F.max, "prev")
+    inside = Window.partitionBy(*part).orderBy(*[sort(c) for c in full_order])
+    near = rows.select(
+        "*", F.row_number().over(inside).alias("_rn"), *[F.lag(c).over(inside).alias(f"_near_{c}") for c in carry]
+    )
+    edges = (edges_of or rows).where(F.col(SLICE).isNotNull()).groupBy(*part).agg(last(F.struct(*full_order)).alias("_edge"))
+    beyond = edges.select(*part, F.lag("_edge").over(Window.partitionBy(*keys).orderBy(sort(SLICE))).alias("_beyond"))
+    # The rows are already partitioned by these columns: only the edges move.
+    joined = near.join(beyond, part, "left")
+    return joined.select(
+        *rows.columns,
+        *[F.when(F.col("_rn") == 1, F.col("_beyond")[c]).otherwise(F.col(f"_near_{c}")).alias(f"{name}_{c}") for c in carry],
+    )
 
 
 def with_previous(
@@ -47,42 +86,18 @@ def with_previous(
     keys: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str],
-    bucket_micros: int = DEFAULT_BUCKET_MICROS,
     distinct_on: Sequence[str] | None = None,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``carry``: its value on the previous row of the key.
 
-    ``order[0]`` must be a non-null timestamp; rows are ordered ascending by
-    ``order`` and then by ``carry`` (nulls first), which makes "previous" well
-    defined when the order columns tie.  The first row of a key gets nulls.
-
-    With ``distinct_on``, exact repeats over those columns are dropped first,
-    inside the same (key, bucket) partitioning, so the repeats cost no extra
-    shuffle.  The columns must determine the key and ``order[0]``.
+    ``order[0]`` must be a non-null timestamp.  With ``distinct_on``, exact repeats
+    over those columns are dropped first, inside the same partitioning, so they
+    cost no extra shuffle.  The columns must determine the key and ``order[0]``.
     """
-    full_order = _dedupe([*order, *carry])
-    part = [*keys, "_bucket"]
-    base = df.withColumn("_bucket", _bucket(order[0], bucket_micros))
-    rows = base
+    sliced = with_slices(df, keys, order[0], task_rows)
+    rows = sliced
     if distinct_on is not None:
-        rows = rows.repartition(*part).dropDuplicates(_dedupe([*distinct_on, *part]))
-    w_in = Window.partitionBy(*part).orderBy(*full_order)
-    rows = rows.select(
-        "*",
-        F.row_number().over(w_in).alias("_rn"),
-        *[F.lag(c).over(w_in).alias(f"_lag_{c}") for c in carry],
-    )
-    # The bucket's last row is the largest struct of the ordering columns.  A max
-    # ignores repeats, so it reads the input before any repeat removal, and Spark
-    # computes it partially inside each map task: this branch shuffles one row
-    # per (key, bucket) and task rather than the rows themselves.
-    last = base.groupBy(*part).agg(F.max(F.struct(*full_order)).alias("_last"))
-    w_key = Window.partitionBy(*keys).orderBy("_bucket")
-    before = last.select(*part, F.lag("_last").over(w_key).alias("_before"))
-    joined = rows.join(before, on=part, how="left")
-    first = F.col("_rn") == 1
-    out = joined.select(
-        *[c for c in df.columns],
-        *[F.when(first, F.col("_before")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in carry],
-    )
-    return out
+        part = [*keys, SLICE]
+        rows = sliced.repartition(*part).dropDuplicates(_dedupe([*distinct_on, *part]))
+    return with_neighbour(rows, keys, order, carry, edges_of=sliced).drop(SLICE)

@@ -146,6 +146,14 @@ def hotspot_share_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return pixels.hotspot_share_by_hour(_placements(spark, root))
 
 
+def tile_hourly_cube(spark: SparkSession, root: str, size: int = 100) -> DataFrame:
+    return pixels.tile_hourly_cube(_placements(spark, root), size)
+
+
+def pixel_color_history(spark: SparkSession, root: str) -> DataFrame:
+    return pixels.pixel_color_history(_placements(spark, root))
+
+
 def user_communities(spark: SparkSession, root: str) -> DataFrame:
     from canvaslake.operators.communities import user_communities as communities
 

@@ -29,11 +29,11 @@ def test_top_k_limits_before_the_shuffle(spark):
         assert "WindowGroupLimit" in plan and "Partial" in plan, fn.__name__
 
 
-def test_per_key_sequences_partition_by_time_bucket(spark):
+def test_per_key_sequences_partition_by_time_slice(spark):
     for fn in (reports.pixel_overwrites, reports.cooldown_violations):
         plan = _plan(fn(spark, sf_dir("sf0.01")))
         windows = [line for line in plan.split("\n") if "row_number()" in line and "Window [" in line]
-        assert windows and all("_bucket" in line for line in windows), fn.__name__
+        assert windows and all("_slice" in line for line in windows), fn.__name__
 
 
 def test_sessions_shuffle_only_bucket_summaries(spark):
@@ -42,3 +42,8 @@ def test_sessions_shuffle_only_bucket_summaries(spark):
     # The only row-level shuffle is fed by a partial aggregate.
     first_exchange = plan.split("Exchange hashpartitioning")[-1]
     assert "HashAggregate" in first_exchange
+
+
+def test_hourly_reports_read_each_table_once(spark):
+    for fn in (reports.new_users_per_hour, reports.hotspot_share_by_hour, reports.heavy_hitter_pixels):
+        assert _plan(fn(spark, sf_dir("sf0.01"))).count("FileScan parquet") <= 2, fn.__name__

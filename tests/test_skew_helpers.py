@@ -1,15 +1,16 @@
-"""The bucketed previous-row helper equals a plain window; exact quantiles equal a sorted list."""
+"""The sliced previous-row helper equals a plain window; exact quantiles equal a sorted list."""
 
 from __future__ import annotations
 
 import math
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from canvaslake.operators.quantiles import exact_quantiles
-from canvaslake.operators.sequence import with_previous
+from canvaslake.operators.sequence import with_neighbour, with_previous, with_slices
 
 
 def _rows(seed: int = 3):
@@ -29,17 +30,28 @@ def _frame(spark):
     return df.withColumn("ts", F.timestamp_micros("t")).drop("t")
 
 
-def test_with_previous_equals_lag(spark):
+@pytest.mark.parametrize("task_rows", [1_000_000, 100, 1], ids=["no busy key", "one busy key", "all keys busy"])
+def test_with_previous_equals_lag(spark, task_rows):
     df = _frame(spark)
-    bucketed = with_previous(df, keys=["k"], order=["ts"], carry=["colour", "ts"], bucket_micros=60_000_000)
+    sliced = with_previous(df, keys=["k"], order=["ts"], carry=["colour", "ts"], task_rows=task_rows)
     w = Window.partitionBy("k").orderBy("ts", "colour")
     plain = df.select("*", F.lag("colour").over(w).alias("prev_colour"), F.lag("ts").over(w).alias("prev_ts"))
     cols = ["k", "ts", "colour", "prev_colour", "prev_ts"]
-    got = sorted(map(tuple, bucketed.select(cols).collect()), key=str)
+    got = sorted(map(tuple, sliced.select(cols).collect()), key=str)
     want = sorted(map(tuple, plain.select(cols).collect()), key=str)
     assert got == want
 
 
+@pytest.mark.parametrize("task_rows", [1_000_000, 100, 1])
+def test_following_rows_equal_lead(spark, task_rows):
+    df = _frame(spark)
+    rows = with_slices(df, ["k"], "ts", task_rows)
+    got = with_neighbour(rows, ["k"], order=["ts"], carry=["colour"], following=True).select("k", "ts", "colour", "next_colour")
+    w = Window.partitionBy("k").orderBy("ts", "colour")
+    want = df.select("k", "ts", "colour", F.lead("colour").over(w))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
 def test_exact_quantiles_match_sorted_values(spark):
     rnd = random.Random(11)
     values = [("g1", rnd.choice([0, 1, 5, 5, 5, 2**21 + 3, rnd.randrange(0, 10**9)])) for _ in range(700)]

@@ -85,6 +85,13 @@ def scan_run_snapshot(listing: DataFrame, run_date: dt.date | str) -> DataFrame:
     )
 
 
+def latest_staged_dates(listing: DataFrame, n: int = 1) -> list[str]:
+    """The latest ``n`` run dates with a raw CSV shard, newest first."""
+    staged = zone_keys(listing).where((F.col("zone") == "raw") & F.col("object_key").rlike(CSV_NAME_PATTERN))
+    dates = staged.where(F.col("run_date").isNotNull()).select("run_date").distinct()
+    return [r.run_date.isoformat() for r in dates.orderBy(F.desc("run_date")).limit(n).collect()]
+
+
 def snapshot_history(listing: DataFrame) -> DataFrame:
     """Per run date and table folder: data files, bytes, commit marker, last write."""
     t = table_folders(listing)

@@ -1,17 +1,19 @@
 """CSV shards: download them in parallel, check their headers, and scan them.
 
-Downloads run inside Spark tasks (``mapInPandas``), one manifest row per
-task slot, so the copy is spread over the executors instead of a thread pool
-on one machine.  Each file is streamed in chunks to a hidden temporary name
-and renamed when complete: a task retry or a restarted run never sees half a
-file, and a complete file from an earlier attempt is kept rather than fetched
-again.  The target folder must be storage every executor sees (a shared
-mount); the copy uses Python file APIs.
+Downloads run inside Spark tasks (``mapInPandas``), so the copy is spread over
+the executors instead of a thread pool on one machine.  Each file is streamed in
+chunks to a hidden temporary name and renamed when all of it has arrived, so no
+reader sees half a file.  The target is a URI of any store that executors reach:
+a shared mount, HDFS or an object store.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import gzip
+import io
+import shutil
+import uuid
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvaslake.layouts import LAYOUT_COLUMNS, raw_schema
+from canvaslake.sources.fs import open_store
 
 SHARD_EXTENSIONS = (".csv.gzip", ".csv.gz", ".csv")
 # The file name of a shard: its name, then one of the CSV extensions.
@@ -54,34 +57,65 @@ def url_extension(url: str) -> str:
     return ".csv"
 
 
-def _local(path: str) -> str:
-    from canvaslake.session import local_path
+def _open_source(url: str):
+    """A shard's byte stream and its announced length (None if unknown)."""
+    if url.startswith(("http://", "https://")):
+        import urllib.request
 
-    return local_path(path)
+        src = urllib.request.urlopen(url, timeout=300)
+        length = src.headers.get("Content-Length")
+        return src, None if length is None else int(length)
+    store, path = open_store(url)
+    return store.open_input_stream(path, compression=None), store.get_file_info(path).size
 
 
-def _fetch_batches(batches: Iterator[pd.DataFrame], target: str, chunk: int = 1 << 20) -> Iterator[pd.DataFrame]:
-    import os
-    import shutil
-    import urllib.request
-    import uuid
+class _Counted(io.RawIOBase):
+    """A byte stream that counts what was read from it."""
 
+    def __init__(self, src):
+        self.src, self.count = src, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        data = self.src.read(len(buffer))
+        buffer[: len(data)] = data
+        self.count += len(data)
+        return len(data)
+
+
+def copy_whole(src, length: int | None, dst, unpack: bool = False, chunk: int = 1 << 20) -> None:
+    """Copy a stream, gunzipped if asked; raise an error if fewer or more bytes than ``length`` came.
+
+    A gzip stream that breaks off raises an error of its own.
+    """
+    counted = _Counted(src)
+    buffered = io.BufferedReader(counted, chunk)
+    shutil.copyfileobj(gzip.GzipFile(fileobj=buffered) if unpack else buffered, dst, chunk)
+    if length is not None and counted.count != length:
+        raise OSError(f"{counted.count} of {length} bytes arrived")
+
+
+def _fetch_batches(batches: Iterator[pd.DataFrame], target: str, unpack: bool, keep: bool) -> Iterator[pd.DataFrame]:
+    from pyarrow.fs import FileType
+
+    store, folder = open_store(target)
+    store.create_dir(folder)  # a target that cannot be written fails the job
     for pdf in batches:
         out = []
         for row in pdf.itertuples(index=False):
-            final = f"{target}/{row.name}{url_extension(row.url)}"
-            local_final = _local(final)
+            extension = url_extension(row.url)
+            name = f"{row.name}.csv" if unpack else f"{row.name}{extension}"
+            final = f"{folder}/{name}"
             try:
-                if not os.path.exists(local_final):
-                    os.makedirs(os.path.dirname(local_final), exist_ok=True)
-                    part = f"{os.path.dirname(local_final)}/.{row.name}.part-{uuid.uuid4().hex}"
-                    with urllib.request.urlopen(row.url, timeout=300) as src, open(part, "wb") as dst:
-                        shutil.copyfileobj(src, dst, chunk)
-                        wanted, got = src.headers.get("Content-Length"), dst.tell()
-                    if wanted is not None and int(wanted) != got:
-                        raise OSError(f"{got} of {wanted} bytes arrived")
-                    os.replace(part, local_final)
-                out.append((row.name, row.layout, row.url, final, os.path.getsize(local_final), None))
+                if not (keep and store.get_file_info(final).type == FileType.File):
+                    part = f"{folder}/.{row.name}.part-{uuid.uuid4().hex}"
+                    src, length = _open_source(row.url)
+                    with src, store.open_output_stream(part, compression=None) as dst:
+                        copy_whole(src, length, dst, unpack and extension != ".csv")
+                    store.move(part, final)
+                out.append((row.name, row.layout, row.url, f"{target}/{name}", store.get_file_info(final).size, None))
             except Exception as exc:
                 out.append((row.name, row.layout, row.url, None, None, f"{type(exc).__name__}: {exc}"))
         yield pd.DataFrame(out, columns=["name", "layout", "url", "path", "bytes", "error"])
@@ -93,30 +127,33 @@ def ingest_shards(
     landing_root: str,
     run_date: dt.date | str,
     parallelism: int | None = None,
+    unpack: bool = False,
+    keep: bool = True,
 ) -> DataFrame:
-    """Download every manifest shard to ``<landing_root>/YYYY/MM/DD/<name><ext>``.
+    """Download every manifest shard to ``<landing_root>/YYYY/MM/DD/``.
 
-    Returns one status row per shard: ``name, layout, url, path, bytes,
-    error``; ``error`` is null on success.  The result is lazy: act on it once
-    (the load writes it out) so the downloads run once.
+    With ``unpack``, gzip shards land as plain ``<name>.csv``.  With ``keep``, a
+    complete file from an earlier attempt is not fetched again.  Returns one
+    status row per shard: ``name, layout, url, path, bytes, error``; ``error`` is
+    null on success.  The result is lazy: act on it once, so that the downloads
+    run once.
     """
     target = f"{landing_root.rstrip('/')}/{date_folder(run_date)}"
     n = parallelism or max(1, spark.sparkContext.defaultParallelism)
     rows = manifest.select("name", "layout", "url").repartition(n)
-    return rows.mapInPandas(lambda it: _fetch_batches(it, target), STATUS_SCHEMA)
+    return rows.mapInPandas(lambda it: _fetch_batches(it, target, unpack, keep), STATUS_SCHEMA)
 
 
 def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import gzip
-
     for pdf in batches:
         out = []
         for row in pdf.itertuples(index=False):
-            path = _local(row.path)
-            opener = gzip.open if path.endswith((".gz", ".gzip")) else open
+            store, path = open_store(row.path)
             try:
-                with opener(path, "rt", encoding="utf-8", newline="") as fh:
-                    found = fh.readline().rstrip("\r\n")
+                with store.open_input_stream(path, compression=None, buffer_size=1 << 16) as src:
+                    packed = path.endswith((".gz", ".gzip"))
+                    lines = io.TextIOWrapper(gzip.GzipFile(fileobj=src) if packed else src, encoding="utf-8", newline="")
+                    found = lines.readline().rstrip("\r\n")
             except Exception as exc:
                 found = f"<unreadable: {type(exc).__name__}>"
             expected = expected_header(row.layout) if row.layout in LAYOUT_COLUMNS else None

@@ -12,12 +12,15 @@ Two sink styles:
 * live aggregates run in update mode and ``foreachBatch`` writes each batch's
   changed keys to its own folder ``_batch=<id>`` (overwritten if a batch is
   replayed, so retries are idempotent).  The current state is each key's row
-  from its latest batch (``read_latest``).  No result is held in driver memory.
+  from its latest batch (``read_latest``).  Every ``MERGE_EVERY`` batches the
+  state so far goes to a folder ``_state=<id>``, so that a reader never opens
+  more than one state and that many batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +30,14 @@ from canvaslake.layouts import LAYOUT_EDITION, raw_schema
 from canvaslake.operators.normalize import NORMALIZERS
 from canvaslake.operators.prepare import known_user, paint_rows
 from canvaslake.session import ensure_utc
+from canvaslake.sources import fs
 from canvaslake.sources.shards import CSV_QUOTING, SHARD_FILE_PATTERN, csv_null_options
 
 
+# Micro-batches between two merged states of a live aggregate.
+MERGE_EVERY = 20
+
+
 def read_layout_stream(
     spark: SparkSession, folder: str, layout: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -82,24 +90,55 @@ def start_fact_append(
     )
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(sink)
+    with exact_headers(spark):
+        return writer.start(sink)
+
 
+@contextmanager
+def exact_headers(spark: SparkSession):
+    """Streams started inside also refuse files whose column names differ in case only."""
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
 
-def write_batches(updates: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+
+def write_batches(
+    updates: DataFrame, path: str, checkpoint: str, keys: Sequence[str], available_now: bool = True
+) -> StreamingQuery:
     """Run an update-mode aggregate, writing each micro-batch's changed rows to ``<path>/_batch=<id>``."""
+    root = path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{root}/_batch={batch_id}")
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            state = read_latest(batch.sparkSession, root, keys, before=batch_id)
+            state.write.mode("overwrite").parquet(f"{root}/_state={batch_id}")
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with exact_headers(updates.sparkSession):
+        return writer.start()
+
 
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """Current state of a batch-versioned table: each key's row from its latest batch.
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Current state of a batch-versioned table: each key's row from its latest batch."""
-    df = spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/_batch=*")
-    df = df.withColumn("_batch", F.regexp_extract(F.col("_metadata.file_path"), r"_batch=(\d+)", 1).cast("long"))
+    With ``before``, a state merged at that batch is left out, as it is about to be written.
+    """
+    root = path.rstrip("/")
+
+    def numbers(kind: str) -> list[int]:
+        names = [name for name in fs.children(spark, root) if name.startswith(f"_{kind}=")]
+        return [n for n in (int(name.split("=")[1]) for name in names) if fs.is_committed(spark, f"{root}/_{kind}={n}")]
+
+    merged = max((n for n in numbers("state") if before is None or n < before), default=-1)
+    folders = [f"{root}/_batch={n}" for n in numbers("batch") if n > merged]
+    folders += [f"{root}/_state={merged}"] if merged >= 0 else []
+    df = spark.read.parquet(*folders)
+    df = df.withColumn("_batch", F.regexp_extract(F.col("_metadata.file_path"), r"_(?:batch|state)=(\d+)", 1).cast("long"))
     values = [c for c in df.columns if c not in keys and c != "_batch"]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
@@ -143,22 +182,22 @@ def user_total_updates(placements: DataFrame) -> DataFrame:
     )
 
 
+def _run_updates(spark: SparkSession, folders: dict[str, str], path: str, checkpoint: str, updates, keys, **kw) -> DataFrame:
+    stream = placement_stream(spark, folders, kw.get("max_files_per_trigger"))
+    _run(write_batches(updates(stream), path, checkpoint, keys))
+    return read_latest(spark, path, keys)
+
+
 def run_minute_counts(spark: SparkSession, folders: dict[str, str], path: str, checkpoint: str, **kw) -> DataFrame:
-    _run(write_batches(minute_count_updates(placement_stream(spark, folders, kw.get("max_files_per_trigger"))), path,
-                       checkpoint))
-    return read_latest(spark, path, ["edition", "window_start"])
+    return _run_updates(spark, folders, path, checkpoint, minute_count_updates, ["edition", "window_start"], **kw)
 
 
 def run_canvas_state(spark: SparkSession, folders: dict[str, str], path: str, checkpoint: str, **kw) -> DataFrame:
-    _run(write_batches(canvas_state_updates(placement_stream(spark, folders, kw.get("max_files_per_trigger"))), path,
-                       checkpoint))
-    return read_latest(spark, path, ["x", "y"])
+    return _run_updates(spark, folders, path, checkpoint, canvas_state_updates, ["x", "y"], **kw)
 
 
 def run_user_totals(spark: SparkSession, folders: dict[str, str], path: str, checkpoint: str, **kw) -> DataFrame:
-    _run(write_batches(user_total_updates(placement_stream(spark, folders, kw.get("max_files_per_trigger"))), path,
-                       checkpoint))
-    return read_latest(spark, path, ["edition", "user_id"])
+    return _run_updates(spark, folders, path, checkpoint, user_total_updates, ["edition", "user_id"], **kw)
 
 
 def run_fact_append(spark: SparkSession, folders: dict[str, str], sink: str, checkpoint: str, **kw) -> DataFrame:

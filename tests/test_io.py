@@ -4,24 +4,36 @@ from __future__ import annotations
 
 import glob
 import gzip
+import io
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from canvaslake.plans.load import LoadFailed, audit_load, read_staged, run_load, stage_raw_csv
+from canvaslake.plans.load import (
+    LoadFailed,
+    audit_load,
+    land_raw_shards,
+    load_staged,
+    read_staged,
+    run_load,
+    stage_raw_csv,
+)
 from canvaslake.sinks.snapshot import (
     data_files,
     merge_by_shard,
     read_by_shard,
     read_fact_by_event_hour,
+    snapshot_diff,
     snapshot_path,
     write_by_shard,
     write_compacted,
     write_fact_by_event_hour,
     write_parquet_snapshot,
 )
-from canvaslake.sources.shards import HeaderMismatch, require_valid_headers, scan_layout, validate_raw_header
+from canvaslake.sinks.star import HASH_MASK, read_star_schema, write_star_schema
+from canvaslake.sources.fs import open_store
+from canvaslake.sources.shards import HeaderMismatch, copy_whole, require_valid_headers, scan_layout, validate_raw_header
 
 HEX_HEADER = "timestamp,user_id,pixel_color,coordinate"
 INDEXED_HEADER = "ts,user_hash,x_coordinate,y_coordinate,color"
@@ -41,7 +53,6 @@ INDEXED_ROWS = [
 
 def _write(path: str, header: str, rows, compress: bool = False) -> str:
     import csv
-    import io
 
     buf = io.StringIO()
     writer = csv.writer(buf, lineterminator="\n")
@@ -252,3 +263,74 @@ def test_staged_values_keep_line_breaks(spark, tmp_dir):
     raw = spark.createDataFrame(rows, "timestamp string, user_id string, pixel_color string, coordinate string, shard string")
     stage_raw_csv(raw, tmp_dir, "2027-01-09", "hex")
     assert [tuple(r) for r in read_staged(spark, tmp_dir, "2027-01-09", "hex").collect()] == rows
+
+
+def test_download_that_falls_short_is_refused():
+    packed = gzip.compress(b"a,b\n1,2\n" * 1000)
+    copy_whole(io.BytesIO(packed), len(packed), out := io.BytesIO(), unpack=True)
+    assert out.getvalue() == b"a,b\n1,2\n" * 1000
+    with pytest.raises(OSError):
+        copy_whole(io.BytesIO(b"half"), 8, io.BytesIO())
+    with pytest.raises(EOFError):
+        copy_whole(io.BytesIO(packed[:-20]), None, io.BytesIO(), unpack=True)
+
+
+def test_stores_are_chosen_by_uri(tmp_dir):
+    assert open_store(tmp_dir)[1] == open_store(f"file://{tmp_dir}")[1] == open_store(f"file:{tmp_dir}")[1] == tmp_dir
+    with pytest.raises(Exception):
+        open_store("unknown://bucket/raw")
+
+
+def test_landing_fetches_anew_and_reports_broken_shards(spark, tmp_dir):
+    manifest = _manifest(spark, tmp_dir, with_missing=True)
+    raw = f"file://{tmp_dir}/raw"
+    for name in ("00", "01"):
+        got = {r.name: (r.landed, r.n_rows) for r in land_raw_shards(spark, manifest, raw, "2027-01-09").collect()}
+        assert got == {"00": (True, 3), "01": (True, 2), "2017": (True, 2), "02": (False, 0)} | (
+            {} if name == "00" else {"2017": (True, 1)}
+        )
+        _write(f"{tmp_dir}/remote/2017.csv", INDEXED_HEADER, INDEXED_ROWS[:1])
+    assert sorted(os.path.basename(p) for p in glob.glob(f"{tmp_dir}/raw/2027/01/09/*")) == ["00.csv", "01.csv", "2017.csv"]
+
+
+def test_load_of_staged_objects_reports_unknown_and_missing_shards(spark, tmp_dir):
+    day = "raw/2027/01/09"
+    _write(f"{tmp_dir}/{day}/00.csv", HEX_HEADER, HEX_ROWS)
+    _write(f"{tmp_dir}/{day}/2017.csv", INDEXED_HEADER, INDEXED_ROWS)
+    _write(f"{tmp_dir}/{day}/99.csv", HEX_HEADER, HEX_ROWS)
+    keys = [f"{day}/00.csv", f"{day}/2017.csv", f"{day}/99.csv", f"{day}/notes_csv.txt", "raw/2027/01/08/01.csv"]
+    listing = spark.createDataFrame([(k, 1) for k in keys], "object_key string, size_bytes long")
+    result = load_staged(spark, listing, _manifest(spark, tmp_dir), tmp_dir, f"{tmp_dir}/t", "2027-01-09")
+    assert (result.missing_shards, result.unknown_objects) == (["01"], [f"{day}/99.csv"])
+    assert {r.n_rows for r in result.audit.collect()} == {len(HEX_ROWS) + len(INDEXED_ROWS)}
+    empty = load_staged(spark, listing, _manifest(spark, tmp_dir), tmp_dir, f"{tmp_dir}/t", "2027-01-07")
+    assert empty.paths == {} and {r.n_rows for r in empty.audit.collect()} == {0}
+
+
+def test_merge_can_empty_a_shard(spark, tmp_dir):
+    table = write_by_shard(spark.createDataFrame([("00", 1), ("01", 3)], "shard string, v int"), f"{tmp_dir}/m")
+    for _ in range(2):
+        merge_by_shard(spark.createDataFrame([("00", 10)], "shard string, v int"), table, shards=["00", "01"])
+        assert [(r.shard, r.v) for r in read_by_shard(spark, table).collect()] == [("00", 10)]
+
+
+def test_snapshot_diff_counts_repeats_and_tells_null_from_empty(spark):
+    schema = "timestamp_utc timestamp, user_id string, pixel_color string, coordinate string"
+    before = spark.createDataFrame([(None, "a", "c", "1"), (None, "a", "c", "1"), (None, None, "c", "1")], schema)
+    after = spark.createDataFrame([(None, "a", "c", "1"), (None, "", "c", "1"), (None, None, "c", "1")], schema)
+    got = {(r.user_id, r.n_before, r.n_after) for r in snapshot_diff(before, after).collect()}
+    assert got == {("a", 2, 1), ("", 0, 1)}
+    assert snapshot_diff(before, before).count() == 0
+
+
+@pytest.mark.parametrize("mask", [HASH_MASK, 0x300], ids=["whole hash", "hashes that many values share"])
+def test_star_schema_rebuilds_every_placement(spark, tmp_dir, mask):
+    values = [None, "", "a", "A", " a", "é", "é", *[str(i) for i in range(40)]]
+    rows = [(None, v, values[-i], "1,2") for i, v in enumerate(values)] * 2
+    fact = spark.createDataFrame(rows, "timestamp_utc timestamp, user_id string, pixel_color string, coordinate string")
+    write_star_schema(spark, fact, tmp_dir, mask)
+    back = read_star_schema(spark, tmp_dir)
+    assert sorted(map(tuple, back.select(*fact.columns).collect()), key=str) == sorted(rows, key=str)
+    users = spark.read.parquet(f"{tmp_dir}/user_dimension").collect()
+    assert len(users) == len({r.user_key for r in users}) == len({r.user_id for r in users}) == len(values) - 1
+    assert back.where("user_key IS NULL").count() == 2

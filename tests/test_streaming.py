@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from canvaslake.streaming import placements as streams
 
 HEX_HEADER = "timestamp,user_id,pixel_color,coordinate"
@@ -67,3 +69,21 @@ def test_minute_counts_and_user_totals(spark, tmp_dir):
     totals = streams.run_user_totals(spark, {"hex": folder}, f"{tmp_dir}/u", f"{tmp_dir}/uc", max_files_per_trigger=1)
     got = {r.user_id: r.placements for r in totals.collect()}
     assert got == {"a": 2, "b": 1, "c": 2, "d": 1}
+
+
+@pytest.mark.parametrize("header", ["user_id,timestamp,pixel_color,coordinate", "Timestamp,user_id,pixel_color,coordinate"])
+def test_wrong_header_stops_the_stream(spark, tmp_dir, header):
+    os.makedirs(f"{tmp_dir}/in")
+    with open(f"{tmp_dir}/in/07.csv", "w") as fh:
+        fh.write("\n".join([header, *SHARD_00]))
+    with pytest.raises(Exception, match="07.csv"):
+        streams.run_fact_append(spark, {"hex": f"{tmp_dir}/in"}, f"{tmp_dir}/sink", f"{tmp_dir}/ckpt")
+
+
+def test_merged_states_replace_earlier_batches(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(streams, "MERGE_EVERY", 2)
+    for i in range(5):
+        _shard(f"{tmp_dir}/in", f"{i:02}", [f'2022-04-01 12:0{i}:00 UTC,u{i // 2},#FFFFFF,"1,1"'], 1_700_000_000 + i)
+    totals = streams.run_user_totals(spark, {"hex": f"{tmp_dir}/in"}, f"{tmp_dir}/u", f"{tmp_dir}/c", max_files_per_trigger=1)
+    assert {r.user_id: r.placements for r in totals.collect()} == {"u0": 2, "u1": 2, "u2": 1}
+    assert len({os.path.dirname(f) for f in totals.inputFiles()}) == 2

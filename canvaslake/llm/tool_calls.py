@@ -1,11 +1,11 @@
 """Link tool calls to their results and write them as canonical JSON, ready for chat training data.
 
 A call has an id, a tool name and JSON arguments, and may name in ``after`` the
-call whose result it needs.  Calls meet their results in a hash join on the id.
-Their order within a conversation is topological: a call's ``step`` is the
-number of calls it has to wait for, found by following ``after`` twice as far in
-every round, so that a chain of n calls takes log2(n) joins and no conversation
-is gathered in one task.
+call whose result it needs.  Ids count within their conversation only, so calls
+meet their results in a hash join on conversation and id.  Their order within a
+conversation is topological: a call's ``step`` is the number of calls it has to
+wait for, found by following ``after`` twice as far in every round, so that a
+chain of n calls takes log2(n) joins and no conversation is gathered in one task.
 """
 
 from __future__ import annotations
@@ -64,20 +64,20 @@ def _loaded(text: str | None) -> tuple[object, bool]:
 
 def _steps(calls: DataFrame) -> DataFrame:
     """``_id, step`` of every call; null for calls that wait for themselves."""
-    ids = calls.select(F.col("call_id").alias("_id"))
-    needs = calls.select("call_id", "after").join(ids, F.col("after") == F.col("_id"), "left")
+    ids = calls.select(F.col("call").alias("_id"))
+    needs = calls.select("call", F.struct("call.conv_id", F.col("after").alias("call_id")).alias("need")).join(ids, F.col("need") == F.col("_id"), "left")
     # A call that names an unknown one waits for nothing.
-    reach = needs.select("call_id", F.col("_id").alias("ahead"), F.when(F.col("_id").isNull(), 0).otherwise(1).cast("long").alias("step")).checkpoint()
+    reach = needs.select("call", F.col("_id").alias("ahead"), F.when(F.col("_id").isNull(), 0).otherwise(1).cast("long").alias("step")).checkpoint()
     waiting = reach.where("ahead IS NOT NULL").count()
     while waiting:
-        further = reach.select(F.col("call_id").alias("ahead"), F.col("ahead").alias("next"), F.col("step").alias("more"))
+        further = reach.select(F.col("call").alias("ahead"), F.col("ahead").alias("next"), F.col("step").alias("more"))
         reach = reach.join(further, "ahead", "left").select(
-            "call_id", F.col("next").alias("ahead"), (F.col("step") + F.coalesce("more", F.lit(0))).alias("step")
+            "call", F.col("next").alias("ahead"), (F.col("step") + F.coalesce("more", F.lit(0))).alias("step")
         ).checkpoint()
         before, waiting = waiting, reach.where("ahead IS NOT NULL").count()
         if waiting == before:
             break
-    return reach.select(F.col("call_id").alias("_id"), F.when(F.col("ahead").isNull(), F.col("step")).alias("step"))
+    return reach.select(F.col("call").alias("_id"), F.when(F.col("ahead").isNull(), F.col("step")).alias("step"))
 
 
 def _serialised(schemas: dict[str, dict]) -> Column:
@@ -90,31 +90,33 @@ def _serialised(schemas: dict[str, dict]) -> Column:
                 rows.append((canonical_json({"arguments": value, "id": call_id, "name": tool, "result": _loaded(result)[0]}), faults))
             yield pd.DataFrame(rows, columns=["json", "faults"])
 
-    return F.pandas_udf(serialise, "json string, faults array<string>")("call_id", "tool", "arguments", "result")
+    return F.pandas_udf(serialise, "json string, faults array<string>")("call.call_id", "tool", "arguments", "result")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One row per call: its conversation, step, canonical JSON with the result, and what is wrong with it.
 
     ``calls``: conv_id, call_id, after, tool, arguments (JSON text).
-    ``results``: call_id, result (JSON or plain text).  ``schemas``: the JSON
-    schema of each tool's arguments.  Other columns are ignored.
+    ``results``: conv_id, call_id, result (JSON or plain text).  ``schemas``: the
+    JSON schema of each tool's arguments.  Other columns are ignored.
 
-    Of calls with the same id the smallest row counts, and so of results.  Calls
+    Of a conversation's calls with the same id the smallest row counts, and so of
+    its results.  Rows without a conversation count as one conversation.  Calls
     without an id are left out, as nothing can answer them, and results without
     a call too.  ``faults`` lists broken schema rules, "no result" and "waits
     for itself"; it is empty for a call that can be used.
     """
     checkpoint_root(calls.sparkSession)
     smallest = lambda rows, *names: (
-        rows.where("call_id IS NOT NULL").groupBy("call_id").agg(F.min(F.struct(*names)).alias("_row")).select("call_id", "_row.*")
+        rows.where("call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(F.min(F.struct(*names)).alias("_row"))
+        .select(F.struct("conv_id", "call_id").alias("call"), "_row.*")
     )
-    calls = smallest(calls, "conv_id", "after", "tool", "arguments").checkpoint()
-    answers = smallest(results, "result").select(F.col("call_id").alias("_answers"), "result")
+    calls = smallest(calls, "after", "tool", "arguments").checkpoint()
+    answers = smallest(results, "result").select(F.col("call").alias("_answers"), "result")
     steps = _steps(calls)
-    linked = calls.join(answers, F.col("call_id") == F.col("_answers"), "left").join(steps, F.col("call_id") == F.col("_id"))
+    linked = calls.join(answers, F.col("call") == F.col("_answers"), "left").join(steps, F.col("call") == F.col("_id"))
     written = linked.withColumn("_out", _serialised(schemas))
     more = F.array_compact(F.array(
         F.when(F.col("_answers").isNull(), F.lit("no result")), F.when(F.col("step").isNull(), F.lit("waits for itself"))
     ))
-    return written.select("conv_id", "step", "call_id", F.col("_out.json").alias("json"), F.concat("_out.faults", more).alias("faults"))
+    return written.select("call.conv_id", "step", "call.call_id", F.col("_out.json").alias("json"), F.concat("_out.faults", more).alias("faults"))

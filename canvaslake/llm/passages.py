@@ -2,11 +2,11 @@
 
 Texts are cut into short paragraphs: a paragraph ends with a line, or with a
 sentence of at least five words.  The rule looks at the text nearby only, so a
-passage is cut in the same way wherever it is quoted.  Paragraphs with equal
-5-word shingle sets are one node.  MinHash bands bring similar nodes together,
-the exact Jaccard similarity decides, and connected components form the
-classes.  The first paragraph of a class stays; runs of the others are removed
-if they are long enough to be a passage rather than a common phrase.
+passage is cut in the same way wherever it is quoted.  An exact similarity join
+on the paragraphs' 5-word shingles links near copies, however short they are,
+and connected components form the classes.  The first paragraph of a class
+stays; runs of the others are removed if they are long enough to be a passage
+rather than a common phrase.
 """
 
 from __future__ import annotations
@@ -20,16 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from canvaslake.llm.filters import bloom_filter, may_contain
-from canvaslake.llm.words import WHITE_SPACE, Words, mix, shingle_sets, small_batches, text_bytes, text_slices, words
-from canvaslake.operators.components import connected_components
-from canvaslake.session import checkpoint_root
+from canvaslake.llm.jaccard_join import jaccard_components
+from canvaslake.llm.words import WHITE_SPACE, Words, small_batches, text_bytes, text_slices, words
 
-SIMILARITY = 0.75
-#: 6 bands of 2 rows bring 99.3 % of the pairs at that similarity together, and more of closer ones.
-BANDS, ROWS = 6, 2
-#: An edit inside a smaller set leaves less than the wanted similarity, so only equal sets are alike.
-LEAST_BANDED = 7
+SIMILARITY_PERCENT = 75
 SENTENCE_WORDS, PASSAGE_WORDS = 5, 30
 
 
@@ -37,9 +31,6 @@ class Paragraphs(NamedTuple):
     owner: np.ndarray  # text of each paragraph
     place: np.ndarray  # its number within the text
     words: Words  # ``first`` holds the paragraphs' first words
-    hash: np.ndarray  # of its shingle set
-    shingle_owner: np.ndarray
-    shingles: np.ndarray
 
 
 def _paragraphs(texts: pa.Array) -> Paragraphs:
@@ -55,41 +46,21 @@ def _paragraphs(texts: pa.Array) -> Paragraphs:
     whole = line_end[ends - 1] | (np.diff(ends, prepend=0) >= SENTENCE_WORDS)
     first = np.concatenate(([0], ends[whole]))
     owner = np.searchsorted(found.first, first[:-1], side="right") - 1
-    units = found._replace(first=first)
-    shingle_owner, shingles = shingle_sets(units, 5)
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(shingles))))
-    edges = np.searchsorted(shingle_owner, np.arange(len(owner) + 1))
-    return Paragraphs(owner, np.arange(len(owner)) - np.searchsorted(owner, owner), units, mix(sums[edges[1:]] - sums[edges[:-1]]), shingle_owner, shingles)
+    return Paragraphs(owner, np.arange(len(owner)) - np.searchsorted(owner, owner), found._replace(first=first))
 
 
-def _bands(found: Paragraphs) -> tuple[np.ndarray, np.ndarray]:
-    """Paragraphs that are large enough for bands, and their band keys (a row each)."""
-    sizes = np.bincount(found.shingle_owner, minlength=len(found.owner))
-    large = np.flatnonzero(sizes >= LEAST_BANDED)
-    keep = sizes[found.shingle_owner] >= LEAST_BANDED
-    shingles, starts = found.shingles[keep], np.cumsum(sizes[large]) - sizes[large]
-    keys = np.zeros((len(large), BANDS), np.uint64)
-    if len(large):
-        for i in range(BANDS * ROWS):
-            least = np.minimum.reduceat(mix(shingles + np.uint64(2 * i + 1)), starts)
-            keys[:, i // ROWS] = mix(keys[:, i // ROWS] + least + np.uint64(i // ROWS))
-    return large, keys
-
-
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values.view(np.int64)))
-
-
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The set of every paragraph with a name of the paragraph, and every band with the set that is in it."""
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every paragraph with its document's key and its place, and the white space after it."""
     for batch in batches:
         for a, b in text_slices(batch["text"]):
-            found = _paragraphs(batch["text"].slice(a, b - a))
-            ids = batch["hash"].to_numpy()[a:b].view(np.uint64)
-            large, bands = _bands(found)
-            keys = np.concatenate([found.hash, bands.ravel()])
-            values = np.concatenate([mix(ids[found.owner] + found.place.astype(np.uint64)), np.repeat(found.hash[large], BANDS)])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(values.view(np.int64))], ["key", "value"])
+            texts = batch["text"].slice(a, b - a)
+            data, _ = text_bytes(texts)
+            found = _paragraphs(texts)
+            starts = np.append(found.words.start, len(data))[found.words.first]
+            parts = pa.LargeStringArray.from_buffers(len(found.owner), pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data))
+            ids = batch["id"].slice(a, b - a).take(pa.array(found.owner))
+            unit = pa.StructArray.from_arrays([ids, pa.array(found.place.astype(np.int32))], ["id", "place"])
+            yield pa.RecordBatch.from_arrays([unit, parts.cast(pa.string())], ["unit", "text"])
 
 
 def repeated_paragraphs(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -98,53 +69,12 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     ``kept`` is the key of the document whose paragraph stays.  Rows with a
     null key and null or empty texts have no paragraphs.
     """
-    checkpoint_root(docs.sparkSession)
     small_batches(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
-    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.xxhash64(key).alias("hash"), "text")
-    shared = (
-        texts.select("hash", "text").mapInArrow(_keys, "key long, value long")
-        .groupBy("key").agg(F.min("value").alias("pivot"), F.max("value").alias("last"))
-        .where("pivot < last").select("key", "pivot").checkpoint()
-    )
-    known = docs.sparkSession.sparkContext.broadcast(bloom_filter(shared, "key"))
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in text_slices(batch["text"]):
-                found = _paragraphs(batch["text"].slice(a, b - a))
-                large, bands = _bands(found)
-                banded = np.zeros((len(found.owner), BANDS), bool)
-                banded[large] = may_contain(known.value, bands.ravel()).reshape(-1, BANDS)
-                alike = banded.any(axis=1)
-                keep = alike | may_contain(known.value, found.hash)
-                # Only paragraphs with a shared band are compared, and need their shingles.
-                sizes = np.where(alike, np.bincount(found.shingle_owner, minlength=len(alike)), 0)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch["id"].slice(a, b - a).take(pa.array(found.owner[keep])),
-                        pa.array(found.place[keep].astype(np.int32)),
-                        pa.array(found.hash[keep].view(np.int64)),
-                        _lists(bands[banded[large]], banded.sum(axis=1)[keep]),
-                        _lists(found.shingles[alike[found.shingle_owner]], sizes[keep]),
-                    ],
-                    ["id", "place", "node", "bands", "shingles"],
-                )
-
-    units = texts.select("id", "text").mapInArrow(candidates, f"id {kind}, place int, node long, bands array<long>, shingles array<long>").checkpoint()
-    nodes = units.where(F.size("bands") > 0).dropDuplicates(["node"]).select("node", "bands", "shingles")
-    pairs = nodes.select("node", F.explode("bands").alias("key")).join(shared, "key").where("node != pivot").select("node", "pivot").distinct()
-    other = nodes.select(F.col("node").alias("pivot"), F.col("shingles").alias("others"))
-    both = F.size(F.array_intersect("shingles", "others"))
-    links = (
-        pairs.join(nodes.select("node", "shingles"), "node").join(other, "pivot")
-        .where(both >= SIMILARITY * (F.size("shingles") + F.size("others") - both))
-        .select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-    )
-    classes = connected_components(links)
-    classed = units.select("id", "place", "node").join(classes, "node", "left").select("id", "place", F.coalesce("component", "node").alias("class"))
-    first = classed.groupBy("class").agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return classed.join(first, "class").where(F.struct("id", "place") != F.col("first")).select(F.col("id").alias(key), "place", F.col("first.id").alias("kept"))
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), "text")
+    units = texts.mapInArrow(_split, f"unit struct<id: {kind}, place: int>, text string")
+    classes = jaccard_components(units, SIMILARITY_PERCENT, key="unit")
+    return classes.where("component_id != unit").select(F.col("unit.id").alias(key), "unit.place", F.col("component_id.id").alias("kept"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:

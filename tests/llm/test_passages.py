@@ -6,7 +6,7 @@ import random
 
 import pyarrow as pa
 
-from canvaslake.llm.passages import _paragraphs, without_repeats
+from canvaslake.llm.passages import _paragraphs, repeated_paragraphs, without_repeats
 
 
 def prose(rng, sentences, words=12):
@@ -55,3 +55,20 @@ def test_odd_rows(spark, documents):
     text = prose(random.Random(3), 20)
     rows = without_repeats(spark.createDataFrame([(None, text), (1, text), (1, text), (0, text + "\n" + text)], "doc_id long, text string")).collect()
     assert {(r.doc_id, r.text) for r in rows if r.doc_id is None or r.doc_id == 0} == {(None, text), (0, text + "\n")}
+
+
+def likeness(a, b):
+    a, b = ({tuple(x.split()[i : i + 5]) for i in range(len(x.split()) - 4)} for x in (a, b))
+    return len(a & b) / len(a | b)
+
+
+def test_near_copies_among_paragraphs_with_a_common_phrase(documents):
+    rng = random.Random(5)
+    phrase = " ".join(f"p{i}" for i in range(14))
+    texts = []
+    for i in range(50):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(14)]
+        texts += [f"{phrase} {' '.join(own)}", f"{phrase} {' '.join(own[:-rng.randint(1, 3)])}"]
+    alike = {(b, a) for a in range(100) for b in range(a + 1, 100) if likeness(texts[a], texts[b]) >= 0.75}
+    assert alike == {(2 * i + 1, 2 * i) for i in range(50)}
+    assert {(r.doc_id, r.kept) for r in repeated_paragraphs(documents(texts)).collect()} == alike

@@ -8,6 +8,9 @@ so a licence is found with a hash join, whatever its layout.
 
 from __future__ import annotations
 
+from importlib.resources import files
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +67,11 @@ KNOWN_TEXTS = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Released under the Apache License, Version 2.0."),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    (
+        "Apache-2.0",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+        with the License. You may obtain a copy of the License at""",
+    ),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0-only", "Licensed under the GNU General Public License, version 3."),
     ("GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-only"),
@@ -104,6 +112,40 @@ KNOWN_TEXTS = [
     ),
 ]
 
+#: Names that notices use, by SPDX identifier; "License" may follow.
+NAMES = {
+    "MIT": ["MIT"],
+    "ISC": ["ISC"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause", "Simplified BSD"],
+    "BSD-3-Clause": ["BSD 3-Clause", "New BSD", "Modified BSD"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1", "Mozilla Public License 1.1", "MPL 1.1"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero 1.0", "Creative Commons CC0 1.0 Universal"],
+} | {
+    f"{short}-{n}-only": [x for v in {n, n.removesuffix(".0")} for x in (f"{long}, version {v}", f"{long} {v}", f"{long} v{v}", f"{short} {v}", f"{short} v{v}", f"{short}v{v}")]
+    for short, long, numbers in (
+        ("GPL", "GNU General Public License", ("1.0", "2.0", "3.0")),
+        ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+        ("AGPL", "GNU Affero General Public License", ("3.0",)),
+    )
+    for n in numbers
+} | {
+    f"CC-{short}-{n}": [f"CC {short} {n}", *(f"{cc}{long} {n}{x}" for cc in ("Creative Commons ", "CC ") for x in ("", f" {region}"))]
+    for short, long in {
+        "BY": "Attribution",
+        "BY-SA": "Attribution-ShareAlike",
+        "BY-ND": "Attribution-NoDerivatives",
+        "BY-NC": "Attribution-NonCommercial",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+        "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    }.items()
+    for n, region in {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}.items()
+}
+_SUBJECTS = ["", "This work is ", "This project is ", "This software is "]
+_VERBS = ["Licensed under ", "Released under ", "Distributed under "]
+
 _COPYRIGHT_LINE = r"(?im)^\W*(copyright\b|\(c\)|©)(?=.*(\d{4}|\(c\)|©|all rights reserved)).*$|^\W*all rights reserved\W*$"
 
 
@@ -121,8 +163,15 @@ def canonical(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in licences: ``licence``, ``text``."""
-    return spark.createDataFrame(KNOWN_TEXTS, "licence string, text string")
+    """The built-in licences: ``licence``, ``text``; full texts, and the notices that name a licence."""
+    full = [(x.name.removesuffix(".txt"), x.read_text("utf-8")) for x in files("canvaslake.llm").joinpath("licence_texts").iterdir() if x.name.endswith(".txt")]
+    notices = [
+        (licence, f"{subject}{verb}{article}{name}{end}")
+        for licence, names in NAMES.items()
+        for subject, verb, article, name, end in product(_SUBJECTS, _VERBS, ("", "the ", "a "), names, ("", " License"))
+    ]
+    identifiers = [(x, f"SPDX-License-Identifier: {x}") for x in NAMES]
+    return spark.createDataFrame([*KNOWN_TEXTS, *full, *notices, *identifiers], "licence string, text string")
 
 
 def find_licences(texts: DataFrame, licences: DataFrame, text: str = "text") -> DataFrame:

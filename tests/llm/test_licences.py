@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from canvaslake.llm.licences import KNOWN_TEXTS, known_licences, licence_scan
 
 MIT = next(text for name, text in KNOWN_TEXTS if name == "MIT" and len(text) > 500)
@@ -31,3 +33,11 @@ def test_layout_spelling_and_copyright_lines(spark, documents):
 def test_empty_tables(spark, documents):
     assert licence_scan(documents([]), known_licences(spark)).collect() == []
     assert licence_scan(documents(["a"]), known_licences(spark).limit(0)).collect()[0].within == []
+
+
+def test_full_texts_and_notices(spark, documents):
+    apache = files("canvaslake.llm").joinpath("licence_texts/Apache-2.0.txt").read_text("utf-8")
+    texts = [apache, "Prose.\nLicensed under CC BY-NC 4.0.\nProse.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."]
+    rows = licence_scan(documents(texts), known_licences(spark)).orderBy("doc_id").collect()
+    assert rows[0].whole_text == ["Apache-2.0"]
+    assert [r.within for r in rows[1:]] == [["CC-BY-NC-4.0"]] * 2

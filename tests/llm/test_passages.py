@@ -72,3 +72,9 @@ def test_near_copies_among_paragraphs_with_a_common_phrase(documents):
     alike = {(b, a) for a in range(100) for b in range(a + 1, 100) if likeness(texts[a], texts[b]) >= 0.75}
     assert alike == {(2 * i + 1, 2 * i) for i in range(50)}
     assert {(r.doc_id, r.kept) for r in repeated_paragraphs(documents(texts)).collect()} == alike
+
+
+def test_short_paragraphs_with_a_word_more(documents):
+    a, b = ([f"{x}{i}" for i in range(11)] for x in "ab")
+    texts = [" ".join(x) for x in (a[:10], a[:9], b, b[1:])]
+    assert {(r.doc_id, r.kept) for r in repeated_paragraphs(documents(texts)).collect()} == {(1, 0), (3, 2)}

@@ -36,6 +36,7 @@ _ROOT = bytes(16)
 _WORD = r"[^\x20\x09-\x0D]+"
 _LIST_IDS = 10_000  # ids that are joined before they are digested
 _BLOCK_ARCS = 1 << 16  # arcs that are summed up together
+_TASK_STRINGS = 1 << 17  # strings of arcs that one task ranks; more are ranked in rounds
 _ARROW = {"int": pa.int32(), "long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
 
 
@@ -201,18 +202,39 @@ def _joined_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from arcs.to_batches(10_000)
 
 
+def _to_the_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to the length of each of a few strings the lengths of all that follow it."""
+    strings = pa.Table.from_batches(batches)
+    conv, step, left, next_conv, next_step = (column.to_numpy() for column in strings.columns)
+    successor = pd.MultiIndex.from_arrays([conv, step]).get_indexer(pd.MultiIndex.from_arrays([next_conv, next_step]))
+    while len(going := np.flatnonzero(successor >= 0)):
+        ahead = successor[going]
+        left, successor = left.copy(), successor.copy()
+        left[going], successor[going] = left[going] + left[ahead], successor[ahead]
+    yield from strings.select(["conv", "step"]).append_column("left", pa.array(left)).to_batches()
+
+
+def _doubled(strings: DataFrame) -> DataFrame:
+    """What ``_to_the_end`` does, for any number of strings: every round doubles how far each one sees."""
+    while not (going := strings.where("next_step >= 0")).isEmpty():
+        ahead = strings.toDF("next_conv", "next_step", "more", "then_conv", "then_step")
+        longer = going.join(ahead, ["next_conv", "next_step"]).select(
+            "conv", "step", (F.col("left") + F.col("more")).alias("left"), F.col("then_conv").alias("next_conv"), F.col("then_step").alias("next_step")
+        )
+        strings = strings.where("next_step < 0").unionByName(longer).checkpoint()
+    return strings
+
+
 def _ranked(arcs: DataFrame) -> DataFrame:
     """Add ``left``: how many arcs of the tour there are from each one to the end, itself included."""
     names = "conv long, step long, leaf long, saving long, parent long, next_conv long, next_step long, first_conv long, first_step long, place long, arcs long"
     # Arcs of neighbouring conversations mostly follow one another, which leaves few strings to rank.
     ranges = arcs.repartitionByRange("conv", "step").mapInArrow(_joined_up, names).checkpoint()
     strings = ranges.where("place = 0").select("conv", "step", F.col("arcs").alias("left"), "next_conv", "next_step")
-    while not (open_ends := strings.where("next_step >= 0")).isEmpty():
-        ahead = strings.toDF("next_conv", "next_step", "more", "then_conv", "then_step")
-        longer = open_ends.join(ahead, ["next_conv", "next_step"]).select(
-            "conv", "step", (F.col("left") + F.col("more")).alias("left"), F.col("then_conv").alias("next_conv"), F.col("then_step").alias("next_step")
-        )
-        strings = strings.where("next_step < 0").unionByName(longer).checkpoint()
+    if strings.count() <= _TASK_STRINGS:
+        strings = strings.repartition(1).mapInArrow(_to_the_end, "conv long, step long, left long")
+    else:
+        strings = _doubled(strings)
     places = strings.select(F.col("conv").alias("first_conv"), F.col("step").alias("first_step"), "left")
     return ranges.join(places, ["first_conv", "first_step"]).select("conv", "step", "leaf", "saving", "parent", (F.col("left") - F.col("place")).alias("left"))
 

@@ -45,8 +45,9 @@ def made_up(seed, conversations):
     return rows
 
 
-@pytest.mark.parametrize("partitions", ["1", "7"])
-def test_equals_trie_in_memory(spark, monkeypatch, partitions):
+@pytest.mark.parametrize(("partitions", "strings"), [("1", 10), ("7", 0), ("7", 1000)])
+def test_equals_trie_in_memory(spark, monkeypatch, partitions, strings):
+    monkeypatch.setattr(prefix_trie, "_TASK_STRINGS", strings)
     monkeypatch.setattr(prefix_trie, "_LIST_IDS", 3)
     monkeypatch.setattr(prefix_trie, "_BLOCK_ARCS", 50)
     rows = made_up(3, 120)

@@ -2,6 +2,9 @@
 
     load   ROOT RAW TRANSFORMED [--run-date D] [--num-files N]
            Run the scheduled load for one run date from ROOT/shard_manifest.parquet.
+    manifest ROOT --source NAME URL LAYOUT [FIRST-LAST] ...
+           Write ROOT/shard_manifest.parquet from URL templates, e.g.
+           --source '{:02}' 'https://host/part-{:03}.csv.gz' hex 0-78
     report NAME ROOT OUT
            Compute one report over the tables in ROOT and write it to OUT as Parquet.
     reports
@@ -34,6 +37,9 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("transformed", help="root of the transformed zone")
     load.add_argument("--run-date", default=dt.date.today().isoformat())
     load.add_argument("--num-files", type=int, default=None)
+    manifest = sub.add_parser("manifest", help="write the shard manifest of a load from URL templates")
+    manifest.add_argument("root", help="folder that gets shard_manifest.parquet")
+    manifest.add_argument("--source", nargs="+", action="append", required=True, metavar="NAME URL LAYOUT [FIRST-LAST]")
     report = sub.add_parser("report", help="write one report as Parquet")
     report.add_argument("name", choices=_report_names())
     report.add_argument("root")
@@ -48,6 +54,13 @@ def main(argv: list[str] | None = None) -> int:
     from canvaslake.session import build_session
 
     spark = build_session()
+    if args.command == "manifest":
+        from canvaslake.sources.manifest import Source, manifest_from_templates
+        from canvaslake.sources.tables import table_path
+
+        sources = [Source(*source[:3], *map(int, source[3].split("-") if len(source) > 3 else ())) for source in args.source]
+        manifest_from_templates(spark, sources).write.mode("overwrite").parquet(table_path(args.root, "shard_manifest"))
+        return 0
     if args.command == "load":
         from canvaslake.plans.load import LoadFailed, run_load
         from canvaslake.sources.tables import read_table

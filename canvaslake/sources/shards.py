@@ -14,7 +14,7 @@ import gzip
 import io
 import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +57,7 @@ def url_extension(url: str) -> str:
     return ".csv"
 
 
-def _open_source(url: str):
+def open_source(url: str):
     """A shard's byte stream and its announced length (None if unknown)."""
     if url.startswith(("http://", "https://")):
         import urllib.request
@@ -97,7 +97,9 @@ def copy_whole(src, length: int | None, dst, unpack: bool = False, chunk: int =
         raise OSError(f"{counted.count} of {length} bytes arrived")
 
 
-def _fetch_batches(batches: Iterator[pd.DataFrame], target: str, unpack: bool, keep: bool) -> Iterator[pd.DataFrame]:
+def _fetch_batches(
+    batches: Iterator[pd.DataFrame], target: str, unpack: bool, keep: bool, opener: Callable[[str], tuple]
+) -> Iterator[pd.DataFrame]:
     from pyarrow.fs import FileType
 
     store, folder = open_store(target)
@@ -109,9 +111,13 @@ def _fetch_batches(batches: Iterator[pd.DataFrame], target: str, unpack: bool, k
             name = f"{row.name}.csv" if unpack else f"{row.name}{extension}"
             final = f"{folder}/{name}"
             try:
-                if not (keep and store.get_file_info(final).type == FileType.File):
+                present = store.get_file_info(final).type == FileType.File
+                if present and not keep:
+                    # Should the transfer fail, no reader takes an earlier run's object for this one's.
+                    store.move(final, f"{folder}/.{row.name}.before-{uuid.uuid4().hex}")
+                if not (keep and present):
                     part = f"{folder}/.{row.name}.part-{uuid.uuid4().hex}"
-                    src, length = _open_source(row.url)
+                    src, length = opener(row.url)
                     with src, store.open_output_stream(part, compression=None) as dst:
                         copy_whole(src, length, dst, unpack and extension != ".csv")
                     store.move(part, final)
@@ -129,11 +135,14 @@ def ingest_shards(
     parallelism: int | None = None,
     unpack: bool = False,
     keep: bool = True,
+    opener: Callable[[str], tuple] = open_source,
 ) -> DataFrame:
     """Download every manifest shard to ``<landing_root>/YYYY/MM/DD/``.
 
     With ``unpack``, gzip shards land as plain ``<name>.csv``.  With ``keep``, a
-    complete file from an earlier attempt is not fetched again.  Returns one
+    complete file from an earlier attempt is not fetched again; without it, one is
+    kept aside under a hidden name.  ``opener`` gives a URL's byte stream and length
+    (None: unknown), for stores that need their own client.  Returns one
     status row per shard: ``name, layout, url, path, bytes, error``; ``error`` is
     null on success.  The result is lazy: act on it once, so that the downloads
     run once.
@@ -141,7 +150,7 @@ def ingest_shards(
     target = f"{landing_root.rstrip('/')}/{date_folder(run_date)}"
     n = parallelism or max(1, spark.sparkContext.defaultParallelism)
     rows = manifest.select("name", "layout", "url").repartition(n)
-    return rows.mapInPandas(lambda it: _fetch_batches(it, target, unpack, keep), STATUS_SCHEMA)
+    return rows.mapInPandas(lambda it: _fetch_batches(it, target, unpack, keep, opener), STATUS_SCHEMA)
 
 
 def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -216,8 +225,8 @@ def scan_layout(
 
 
 def scan_layout_with_shard(spark: SparkSession, paths: Sequence[str], layout: str) -> DataFrame:
-    """``scan_layout`` plus ``shard``, the file name without its extension."""
-    df = scan_layout(spark, paths, layout)
+    """``scan_layout``, line breaks within values included, plus ``shard``: the file name without its extension."""
+    df = scan_layout(spark, paths, layout, multi_line=True)
     return df.select("*", F.regexp_extract(F.col("_metadata.file_name"), SHARD_FILE_PATTERN, 1).alias("shard"))
 
 

@@ -45,6 +45,7 @@ def read_layout_stream(
     reader = (
         spark.readStream.schema(raw_schema(layout))
         .option("header", True)
+        .option("multiLine", True)  # values may hold line breaks
         .option("enforceSchema", False)  # a file with other or reordered columns stops the stream
         .options(**CSV_QUOTING)
         .options(**csv_null_options(False))

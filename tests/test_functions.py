@@ -161,3 +161,11 @@ def test_colour_form(spark):
     rows = ["#FF4500", "#ff4500", "#FFF", "FF4500", "#GGGGGG", None]
     df = spark.createDataFrame([(c,) for c in rows], "c string")
     assert [r[0] for r in df.select(colour_form("c")).collect()] == ["upper", "lower", "bad", "bad", "bad", "null"]
+
+
+def test_area_of_a_huge_rectangle_is_null(spark):
+    from canvaslake.operators.quality import moderation_rectangles
+
+    rows = [("2022-04-02 10:00:00 UTC", "m", "#FFFFFF", c) for c in ("0,0,9999999999,9999999999", "3,1,1,1")]
+    found = moderation_rectangles(spark.createDataFrame(rows, "timestamp string, user_id string, pixel_color string, coordinate string"))
+    assert {r.x1: r.area for r in found.collect()} == {0: None, 3: 3}

@@ -53,7 +53,7 @@ def duckdb_rows(root: str, sql: str) -> list[tuple]:
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in ("canvas_2017", "canvas_2022", "shard_manifest", "zone_objects"):
+    for table in ("canvas_2017", "canvas_2022", "moderation_2022", "shard_manifest", "zone_objects"):
         path = os.path.join(root, f"{table}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")

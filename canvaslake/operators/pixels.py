@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvaslake.functions import utc_floor, utc_hour, utc_literal
-from canvaslake.functions.time import MICROS_PER_HOUR
+from canvaslake.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE
 from canvaslake.operators.normalize import PLACEMENTS_SQL
 from canvaslake.operators.prepare import DEDUP_COLUMNS, VALID_SQL, known_user, paint_rows, with_point_and_colour
 from canvaslake.operators.sequence import SLICE, with_neighbour, with_previous, with_slices
@@ -291,6 +291,23 @@ def pixel_color_history(p: DataFrame) -> DataFrame:
     )
 
 
+def colour_survival(p: DataFrame) -> DataFrame:
+    """How long pixels keep a colour: the Kaplan-Meier estimate per edition and colour, at each whole minute.
+
+    Colours still standing at the edition's last placement count as lasting at
+    least until then.  The intervals are summed up by minute first, so the curves
+    are drawn from at most one row a minute.
+    """
+    ends = paint_rows(p).groupBy("edition").agg(F.max("timestamp_utc").alias("last_ts"))  # a row per edition
+    lasted = F.unix_micros(F.coalesce("valid_to", "last_ts")) - F.unix_micros("valid_from")
+    spans = pixel_color_history(p).join(F.broadcast(ends), "edition").groupBy("edition", "colour", F.floor(lasted / MICROS_PER_MINUTE).alias("minutes"))
+    spans = spans.agg(F.count(F.lit(1)).alias("n"), F.count("valid_to").alias("replaced"))
+    curve = Window.partitionBy("edition", "colour").orderBy("minutes")
+    rows = spans.withColumn("at_risk", F.sum("n").over(curve.rowsBetween(0, Window.unboundedFollowing))).where("replaced > 0")
+    survival = F.product(1 - F.col("replaced") / F.col("at_risk")).over(curve)
+    return rows.select("edition", "colour", "minutes", "at_risk", "replaced", survival.alias("survival"))
+
+
 # --- Reference queries (DuckDB) ----------------------------------------------
 
 _BASE = PLACEMENTS_SQL + VALID_SQL
@@ -445,3 +462,12 @@ SELECT edition, x, y, timestamp_utc AS valid_from,
        lead(timestamp_utc) OVER (PARTITION BY edition, x, y ORDER BY timestamp_utc) AS valid_to, colour, user_id
 FROM s WHERE prev IS NULL OR prev <> colour
 """
+
+COLOUR_SURVIVAL_SQL = PIXEL_COLOR_HISTORY_SQL.replace("SELECT edition, x, y, timestamp_utc AS valid_from", ", o AS (SELECT edition, x, y, timestamp_utc AS valid_from") + """)
+, l AS (SELECT edition, colour, valid_to,
+               (epoch_us(coalesce(valid_to, (SELECT max(timestamp_utc) FROM paint WHERE paint.edition = o.edition))) - epoch_us(valid_from)) // 60000000 AS minutes FROM o)
+, g AS (SELECT edition, colour, minutes, count(*) AS n, count(valid_to) AS replaced FROM l GROUP BY ALL)
+, r AS (SELECT *, CAST(sum(n) OVER (PARTITION BY edition, colour ORDER BY minutes DESC) AS BIGINT) AS at_risk FROM g)
+SELECT edition, colour, minutes, at_risk, replaced, product(1 - replaced / at_risk) OVER (PARTITION BY edition, colour ORDER BY minutes) AS survival
+FROM r WHERE replaced > 0
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canvaslake.operators import activity, moderation, normalize, pixels, quality, users
+from canvaslake.operators import activity, moderation, normalize, pixels, presence, quality, users
 from canvaslake.session import ensure_utc
 from canvaslake.sources.tables import read_canvas, read_table
 
@@ -261,6 +261,14 @@ def color_format_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.color_format_check(read_table(spark, root, "canvas_2022"))
 
 
+def colour_survival(spark: SparkSession, root: str) -> DataFrame:
+    return pixels.colour_survival(_placements(spark, root))
+
+
+def peak_concurrent_users(spark: SparkSession, root: str) -> DataFrame:
+    return presence.peak_concurrent_users(_placements(spark, root))
+
+
 def moderation_rectangle_effects(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     return moderation.rectangle_effects(read_table(spark, root, "canvas_2022"), read_table(spark, root, "moderation_2022"))

@@ -11,14 +11,17 @@ with its length, so that shared text is measured in bytes.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvaslake.llm.words import range_hashes, small_batches, text_bytes, text_slices
+from canvaslake.llm.words import range_hashes, text_bytes, text_slices
 
 SHORTEST, USUAL, LONGEST = 16, 32, 128  # bytes in a chunk; the gear hash sees 16 bytes
 _BEFORE, _AFTER = np.uint16(0xFC00), np.uint16(0xE000)  # 6 zero bits up to the usual length, then 3
@@ -120,16 +123,16 @@ def likeness(a: Column, b: Column) -> Column:
     return F.arrow_udf(of, "double")(a, b)
 
 
-def with_next_text(docs: DataFrame, key: str = "doc_id", text: str = "text", output: str = "next_text") -> DataFrame:
-    """Add the text of the following row in ascending order of an integer key; the first row follows the last.
+def _beside_next(docs: DataFrame, key: str, text: str, schema: str, use: Callable[[pa.Array, pa.Array], pa.RecordBatch]) -> DataFrame:
+    """Apply ``use`` to slices of the table in order of an integer key: some keys, and their texts with the one that follows.
 
-    Returns key, text and the new column.  Null keys come first and rows of one
-    key follow one another by text.  The keys are cut into as many ranges as the
-    table has partitions; the first row of each range is also sent to the range
-    before it, so every task finds all its neighbours and nothing is ordered in
-    one place.
+    The first row follows the last.  Null keys come first, and rows of one key follow
+    one another by text.
+
+    The keys are cut into as many ranges as the table has partitions; the first
+    row of each range is also sent to the range before it, so every task finds all
+    its neighbours and nothing is ordered in one place.
     """
-    small_batches(docs.sparkSession)
     ids = F.coalesce(F.col(key).cast("long"), F.lit(_FIRST_ID))
     n = max(1, docs.rdd.getNumPartitions())
     cuts = [i / n for i in range(1, n)]
@@ -150,40 +153,49 @@ def with_next_text(docs: DataFrame, key: str = "doc_id", text: str = "text", out
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
-            rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            held = rows.slice(len(rows) - 1)
-            here, following = rows.slice(0, len(rows) - 1), rows.slice(1)
-            paired = pa.table([here["_key"], here["_text"], following["_text"], here["_copy"]], ["_key", "_text", "_next", "_copy"])
-            yield from paired.filter(pa.compute.equal(paired["_copy"], 0)).combine_chunks().to_batches()
+            for low, high in text_slices(batch["_text"]):
+                part = pa.table([batch[c].slice(low, high - low) for c in ("_key", "_text", "_copy")], ["key", "text", "copy"])
+                rows = (part if held is None else pa.concat_tables([held, part])).combine_chunks()
+                held = rows.slice(len(rows) - 1)
+                if len(rows) > 1:
+                    keys, texts, copy = (column.chunk(0) for column in rows.columns)
+                    yield use(keys[:-1], texts).filter(pc.equal(copy[:-1], 0))
+
+    return placed.repartitionByRange(n, "_range").sortWithinPartitions("_range", "_copy", "_id", "_text").mapInArrow(pair, schema)
+def with_next_text(docs: DataFrame, key: str = "doc_id", text: str = "text", output: str = "next_text") -> DataFrame:
+    """Add the text of the following row in ascending order of an integer key; the first row follows the last.
 
+    Returns key, text and the new column.  Null keys come first and rows of one
+    key follow one another by text.
+    """
     kind = docs.schema[key].dataType.simpleString()
-    return (
-        placed.repartitionByRange(n, "_range")
-        .sortWithinPartitions("_range", "_copy", "_id", "_text")
-        .mapInArrow(pair, f"_key {kind}, _text string, _next string, _copy int")
-        .select(F.col("_key").alias(key), F.col("_text").alias(text), F.col("_next").alias(output))
+    pairs = _beside_next(
+        docs, key, text, f"_key {kind}, _text string, _next string",
+        lambda keys, texts: pa.RecordBatch.from_arrays([keys, texts[:-1], texts[1:]], ["_key", "_text", "_next"]),
+    )
+    return pairs.select(F.col("_key").alias(key), F.col("_text").alias(text), F.col("_next").alias(output))
+
+
+def _edits(keys: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+    """Fingerprints of some texts, and of each with its last quarter replaced by the beginning of the next one."""
+    plain = [x or "" for x in texts.to_pylist()]
+    edited = [text[: len(text) - len(text) // 4] + following[: len(text) // 4] for text, following in pairwise(plain)]
+    prints, edited_prints = fingerprints_of(texts), fingerprints_of(pa.array(edited, pa.string()))
+    return pa.RecordBatch.from_pydict(
+        {
+            "doc_id": keys,
+            "n_chars": pa.array([len(text) for text in plain[:-1]], pa.int64()),
+            "edited_sha256": [hashlib.sha256(text.encode()).hexdigest() for text in edited],
+            "fingerprint": prints[:-1],
+            "edited_fingerprint": edited_prints,
+            "near_edited": [min(containment_of(a, b)) for a, b in zip(prints[:-1], edited_prints, strict=True)],
+            "near_next": [min(containment_of(a, b)) for a, b in pairwise(prints)],
+        }
     )
 
 
 def edited_text_likeness(spark: SparkSession, root: str) -> DataFrame:
     """How fingerprints follow an edit: every document against itself with its last quarter replaced, and against the next one."""
-    docs = with_next_text(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"))
-    text, following = F.coalesce("text", F.lit("")), F.coalesce("next_text", F.lit(""))
-    quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    prints = docs.withColumn("n_chars", F.length(text).cast("long")).select(
-        "doc_id",
-        "n_chars",
-        fingerprint(text).alias("fingerprint"),
-        fingerprint(following).alias("next_fingerprint"),
-        F.concat(F.substring(text, F.lit(1), F.col("n_chars").cast("int") - quarter), F.substring(following, F.lit(1), quarter)).alias("edited"),
-    )
-    prints = prints.withColumn("edited_fingerprint", fingerprint(F.col("edited")))
-    return prints.select(
-        "doc_id",
-        "n_chars",
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-    )
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    return _beside_next(docs, "doc_id", "text", schema, _edits)

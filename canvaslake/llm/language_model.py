@@ -29,7 +29,7 @@ from canvaslake.session import checkpoint_root
 
 CONTEXTS = 1 << 16
 BUCKETS = 1 << 20  # of words, to plan the parts
-PART_TOKENS = 3_000_000  # tokens that a task holds
+PART_TOKENS = 2_000_000  # tokens that a task holds
 DISCOUNT, STRENGTH = 0.8, 1.0  # of the contexts
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.6, 10.0
 SWEEPS, SAMPLES = 4, 2  # the last SAMPLES of the SWEEPS are averaged
@@ -177,11 +177,14 @@ class Part:
         entries = unpack("entries", np.uint32)
         self.slices, self.sizes = rows["slice"].to_numpy(), np.array([len(x) for x in entries])
         entry = np.concatenate(entries)
-        self.times = np.concatenate(unpack("times", np.uint32)).astype(np.int64)
+        del entries
+        self.times = np.concatenate(unpack("times", np.uint32))
         self.word, word = np.unique(np.repeat(np.concatenate(unpack("words", np.uint64)), np.concatenate(unpack("runs", np.uint32))), return_inverse=True)
         self.text, trained = entry & np.uint32(0x7FFF), entry >> np.uint32(15) & np.uint32(1) == 1
-        pair, self.pair = np.unique(word << 16 | (entry >> np.uint32(16)).astype(np.int64), return_inverse=True)
-        self.dish, self.context = pair >> 16, pair & 0xFFFF
+        pair, at = np.unique(word << 16 | (entry >> np.uint32(16)).astype(np.int64), return_inverse=True)
+        del word, entry
+        self.pair = at.astype(np.int32)
+        self.dish, self.context = (pair >> 16).astype(np.int32), (pair & 0xFFFF).astype(np.int32)
         self.customers = np.bincount(self.pair, weights=self.times * trained, minlength=len(pair)).astype(np.int64)
         self.count = np.bincount(self.dish, weights=self.customers, minlength=len(self.word)).astype(np.int64)
         at = np.searchsorted(plan.heavy, self.word)
@@ -287,8 +290,9 @@ def score_texts(docs: DataFrame, key: str = "doc_id", sweeps: int = SWEEPS, samp
         base = np.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))[part.dish]
         values = [(count > 0).astype(float)[part.dish], base, np.log10(chance / samples)]
         ends = np.cumsum(part.sizes)
-        for name in np.unique(part.slices):
-            inside = np.concatenate([np.arange(e - n, e) for e, n, s in zip(ends, part.sizes, part.slices, strict=True) if s == name])
+        edges = np.flatnonzero(np.append(True, part.slices[1:] != part.slices[:-1]))  # the rows are sorted by slice
+        for first, last in zip(edges, np.append(edges[1:], len(ends)) - 1, strict=True):
+            name, inside = part.slices[first], slice(ends[first] - part.sizes[first], ends[last])
             text, at = np.unique(part.text[inside], return_inverse=True)
             sums = [np.bincount(at, weights=x[part.pair[inside]] * part.times[inside]) for x in values]
             yield pa.RecordBatch.from_arrays(

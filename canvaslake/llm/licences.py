@@ -4,14 +4,21 @@ Canonical form: lower case, copyright lines dropped, spellings that licences use
 interchangeably unified, and everything but letters and digits turned into
 single spaces.  Two texts that differ only in these respects have one digest,
 so a licence is found with a hash join, whatever its layout.
+
+Only passages that open like a licence and have as many words as one get a digest,
+so other text is read once and costs little.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Iterable, Iterator
 from importlib.resources import files
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Spellings that mean the same in licence texts, and the one that is kept.
@@ -146,20 +153,50 @@ NAMES = {
 _SUBJECTS = ["", "This work is ", "This project is ", "This software is "]
 _VERBS = ["Licensed under ", "Released under ", "Distributed under "]
 
-_COPYRIGHT_LINE = r"(?im)^\W*(copyright\b|\(c\)|©)(?=.*(\d{4}|\(c\)|©|all rights reserved)).*$|^\W*all rights reserved\W*$"
+_COPYRIGHT_LINE = re.compile(r"[\W_]*(?:(?:copyright\b|\(c\)|©)(?=.*(?:\d{4}|\(c\)|©|all rights reserved)).*|all rights reserved[\W_]*)$")
+_words = re.compile(r"[^\W_]+").findall
+_PAIRS = {tuple(variant.split()): kept.split() for variant, kept in EQUIVALENT_SPELLINGS.items() if " " in variant}
+_OPENING = 2  # words by which a passage is compared with the licences before its digest is
+
+
+def _plain_words(line: str) -> list[str]:
+    """The words of a lower-case line in their usual spelling; a copyright line has none."""
+    if ("copyright" in line or "(c)" in line or "©" in line or "all rights" in line) and _COPYRIGHT_LINE.match(line):
+        return []
+    return [EQUIVALENT_SPELLINGS.get(word, word) for word in _words(line)]
+
+
+def canonical(lines: Iterable[str], most: int | None = None) -> tuple[list[str], list[int]]:
+    """Canonical words of lower-case lines, and how many of them there are up to the end of each line.
+
+    It stops at the end of the line with which there are more than ``most``.
+    """
+    words: list[str] = []
+    ends = []
+    for line in lines:
+        for word in _plain_words(line):
+            pair = _PAIRS.get((words[-1], word)) if words else None
+            if pair:
+                words[-1:] = pair
+            else:
+                words.append(word)
+        ends.append(len(words))
+        if most is not None and len(words) > most:
+            break
+    return words, ends
 
 
-def canonical(text: Column) -> Column:
-    """Canonical form of a text; null and texts without letters or digits give an empty one."""
-    plain = F.regexp_replace(F.coalesce(text, F.lit("")), _COPYRIGHT_LINE, " ")
-    plain = F.trim(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}]+", " "))
-    spelling = F.create_map(*(F.lit(x) for pair in EQUIVALENT_SPELLINGS.items() for x in pair if " " not in pair[0]))
-    words = F.transform(F.split(plain, " "), lambda w: F.coalesce(F.try_element_at(spelling, w), w))
-    plain = F.array_join(words, " ")
-    for variant, kept in EQUIVALENT_SPELLINGS.items():
-        if " " in variant:
-            plain = F.regexp_replace(plain, rf"\b{variant}\b", kept)
-    return plain
+def _lines(text: str, at: int = 0) -> Iterator[tuple[int, str]]:
+    """The lines of a text from some place on, and where each begins."""
+    while at <= len(text):
+        end = text.find("\n", at)
+        end = len(text) if end < 0 else end
+        yield at, text[at:end]
+        at = end + 1
+
+
+def _digest(words: list[str]) -> str:
+    return hashlib.sha256(" ".join(words).encode()).hexdigest()
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -174,44 +211,61 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([*KNOWN_TEXTS, *full, *notices, *identifiers], "licence string, text string")
 
 
-def find_licences(texts: DataFrame, licences: DataFrame, text: str = "text") -> DataFrame:
-    """Join whole texts to the licences that have the same canonical digest; a text without a match gives no row.
+class Passages:
+    """Finds the passages of a text that may be a licence: whole lines with the opening words and the length of one."""
 
-    Texts whose canonical form is empty match nothing.  All columns of
-    ``texts`` stay, and ``licence`` is added (in place of one of that name).
-    """
-    known = licences.select(F.col("licence").alias("_licence"), canonical(F.col("text")).alias("_form"))
-    longest = known.agg(F.max(F.length("_form"))).first()[0] or 0
-    known = known.where("_licence IS NOT NULL AND _form != ''").select("_licence", F.sha2("_form", 256).alias("_digest")).distinct()
-    form = canonical(F.col(text))
-    # A form that is longer than every licence needs no digest.
-    keyed = texts.withColumn("_form", form).where(F.length("_form").between(1, longest)).withColumn("_digest", F.sha2("_form", 256))
-    return keyed.join(known, "_digest").withColumn("licence", F.col("_licence")).drop("_licence", "_digest", "_form")
+    def __init__(self, forms: list[tuple[list[str], int]]):
+        self.lengths: dict[tuple, set[int]] = {}
+        for opening, length in forms:
+            self.lengths.setdefault(tuple(opening), set()).add(length)
+        spellings = {kept: [v for v, k in EQUIVALENT_SPELLINGS.items() if k == kept and " " not in v] for kept in EQUIVALENT_SPELLINGS.values()}
+        either = lambda word: "(?:" + "|".join(map(re.escape, [word, *spellings.get(word, [])])) + ")"
+        openings = "|".join(r"[\W_]+".join(map(either, opening)) for opening in sorted(self.lengths)) or "(?!)"
+        self.begin = re.compile(rf"^(?:[^\w\n]|_)*({openings})(?![^\W_])", re.MULTILINE)
+
+    def find(self, text: str) -> list[tuple[bool, str]]:
+        """For each such passage, whether it is the whole text, and the digest of its canonical form."""
+        text, found, first = text.lower(), set(), None
+        for match in self.begin.finditer(text):
+            start = match.start(1)
+            lengths = self.lengths.get(tuple(canonical(match[1].split("\n"))[0]), set())
+            words, ends = canonical((line for _, line in _lines(text, start)), max(lengths, default=0))
+            for n in lengths.intersection(ends):
+                if first is None:
+                    first = next(at for at, line in _lines(text) if _plain_words(line))
+                found.add((n == len(words) and text.rfind("\n", 0, start) + 1 == first, _digest(words[:n])))
+        return sorted(found)
 
 
 def licence_scan(docs: DataFrame, licences: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Licences of each document: of the text as a whole, of its paragraphs, and of its lines.
+    """Licences of each document: of the text as a whole, and of passages within it.
 
-    Returns every key with ``whole_text`` (the document is that licence) and
-    ``within`` (a paragraph or line of it is), sorted arrays, empty where
-    nothing is found.  Rows with the same key share what is found.
+    A passage is a run of whole lines, so titles, copyright lines and text around a
+    licence do not hide it.  Returns every key with ``whole_text`` (the document is
+    that licence) and ``within`` (a passage of it is, the whole text included), sorted
+    arrays, empty where nothing is found.  Null and empty texts hold none.  Rows with the same key share
+    what is found.  ``licences`` has a row per known text (``licence``, ``text``); it
+    must fit into a task, as the list of all published licences does.
     """
-    text = F.coalesce("text", F.lit(""))
-    parts = docs.select(
-        F.col(key).alias("_key"),
-        F.explode(
-            F.array_distinct(F.concat(
-                F.array(F.struct(F.lit(True).alias("whole"), text.alias("text"))),
-                F.transform(F.concat(F.split(text, r"\n\s*\n"), F.split(text, r"\n")), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("text"))),
-            ))
-        ).alias("part"),
-    ).select("_key", "part.*")
-    found = find_licences(parts, licences).groupBy("_key").agg(
+    known = [(row.licence, canonical((row.text or "").lower().split("\n"))[0]) for row in licences.where("licence IS NOT NULL").select("licence", "text").collect()]
+    known = [(licence, words) for licence, words in known if words]
+    digests = docs.sparkSession.createDataFrame(sorted({(licence, _digest(words)) for licence, words in known}), "licence string, digest string")
+    forms = docs.sparkSession.sparkContext.broadcast([(words[:_OPENING], len(words)) for _, words in known])
+
+    def passages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        search = Passages(forms.value)
+        kind = pa.list_(pa.struct([("whole", pa.bool_()), ("digest", pa.string())]))
+        for texts in batches:
+            yield pa.array([[{"whole": whole, "digest": digest} for whole, digest in search.find(x.as_py() or "")] for x in texts], kind)
+
+    found = F.arrow_udf(passages, "array<struct<whole: boolean, digest: string>>").asNondeterministic()(F.col("text"))
+    parts = docs.select(F.col(key).alias("_key"), F.explode(found).alias("part")).select("_key", "part.*")
+    licence_of = parts.join(digests, "digest").groupBy("_key").agg(
         F.array_sort(F.collect_set(F.when(F.col("whole"), F.col("licence")))).alias("whole_text"),
-        F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("licence")))).alias("within"),
+        F.array_sort(F.collect_set("licence")).alias("within"),
     )
     none = F.array().cast("array<string>")
-    return docs.select(key).join(found, F.col(key).eqNullSafe(F.col("_key")), "left").select(
+    return docs.select(key).join(licence_of, F.col(key).eqNullSafe(F.col("_key")), "left").select(
         key, F.coalesce("whole_text", none).alias("whole_text"), F.coalesce("within", none).alias("within")
     )
 

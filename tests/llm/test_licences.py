@@ -41,3 +41,15 @@ def test_full_texts_and_notices(spark, documents):
     rows = licence_scan(documents(texts), known_licences(spark)).orderBy("doc_id").collect()
     assert rows[0].whole_text == ["Apache-2.0"]
     assert [r.within for r in rows[1:]] == [["CC-BY-NC-4.0"]] * 2
+
+
+def test_licence_files_and_licences_inside_longer_texts(spark, documents):
+    bsd = files("canvaslake.llm").joinpath("licence_texts/BSD-3-Clause.txt").read_text("utf-8")
+    texts = [
+        "MIT License\n\nCopyright (c) 2021 Somebody\n\n" + MIT,
+        "A manual.\n\n" + bsd.replace(" and\n", "\nand ") + "\n\nMore of the manual.",
+        "-" * 50_000 + "\n" * 50_000 + "licensed\n" * 20_000,
+        "Licensed under the MIT licence\n" * 5_000,
+    ]
+    rows = licence_scan(documents(texts), known_licences(spark)).orderBy("doc_id").collect()
+    assert [(r.whole_text, r.within) for r in rows] == [([], ["MIT"]), ([], ["BSD-3-Clause"]), ([], []), ([], ["MIT"])]

@@ -29,7 +29,7 @@ from canvaslake.session import checkpoint_root
 
 CONTEXTS = 1 << 16
 BUCKETS = 1 << 20  # of words, to plan the parts
-PART_TOKENS = 2_000_000  # tokens that a task holds
+PART_TOKENS = 1_200_000  # tokens that a task holds
 DISCOUNT, STRENGTH = 0.8, 1.0  # of the contexts
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.6, 10.0
 SWEEPS, SAMPLES = 4, 2  # the last SAMPLES of the SWEEPS are averaged

@@ -8,8 +8,8 @@ slices first.  Every other key takes one shuffle and one window.
 1. ``with_slices`` counts the rows per key (partially aggregated inside each map
    task) and gives the rows of busy keys the number of their time slice.
 2. ``with_neighbour`` runs the window per (key, slice) and looks beyond the edge
-   of a slice in a table with one row per slice.  That table is empty, and the
-   step vanishes at run time, when no key is busy.
+   of a slice in a table with one row per slice.  The optimizer drops that table
+   when no key is busy.
 
 The result equals the plain window per key, whatever counts as busy.
 """
@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from canvaslake.session import checkpoint_root
+
 # Rows of one key that a task sorts with ease.
 TASK_ROWS = 1_000_000
 # At most so many keys are sliced, the busiest first, which bounds the broadcast.
@@ -40,15 +42,21 @@ def _dedupe(cols: Sequence[str]) -> list[str]:
 def with_slices(df: DataFrame, keys: Sequence[str], time: str, task_rows: int = TASK_ROWS) -> DataFrame:
     """Add ``_slice``: null for ordinary keys, the number of the row's time slice for busy ones.
 
-    ``keys`` and the timestamp ``time`` must not be null.
+    ``keys`` and the timestamp ``time`` must not be null.  The busy keys are counted
+    at once, in a job that reads no other columns.  If there are any, the rows with
+    their slices are checkpointed, as they are read for their edges too.
     """
     us = F.unix_micros(F.col(time))
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_start"), F.max(us).alias("_stop"))
     busy = sizes.where(F.col("_n") > task_rows).orderBy(F.desc("_n"), *keys).limit(MAX_BUSY_KEYS)
     width = F.ceil((F.col("_stop") - F.col("_start") + 1) * (task_rows / SLICES_PER_TASK) / F.col("_n"))
     busy = busy.select(*keys, "_start", F.greatest(width, F.lit(1)).alias("_width"))
-    sliced = df.join(F.broadcast(busy), list(keys), "left")
-    return sliced.select(*df.columns, F.floor((us - F.col("_start")) / F.col("_width")).alias(SLICE))
+    found = busy.collect()
+    if not found:
+        return df.withColumn(SLICE, F.lit(None).cast("long"))
+    checkpoint_root(df.sparkSession)
+    sliced = df.join(F.broadcast(df.sparkSession.createDataFrame(found, busy.schema)), list(keys), "left")
+    return sliced.select(*df.columns, F.floor((us - F.col("_start")) / F.col("_width")).alias(SLICE)).checkpoint()
 
 
 def with_neighbour(

@@ -137,15 +137,15 @@ def user_features(p: DataFrame, cooldown_micros: int = 5 * MICROS_PER_MINUTE) ->
     timing), fast_share (gaps shorter than the cooldown), pixels, pixel_reuse,
     colours, and span (bounding-box diagonal of the painted points).
     """
-    gaps = user_gaps(p)
-    g = gaps.groupBy(*USER).agg(
+    checkpoint_root(p.sparkSession)
+    rows = drop_exact_repeats(p).where(known_user()).checkpoint()  # gaps and totals both come from these
+    g = user_gaps(rows).groupBy(*USER).agg(
         F.count(F.lit(1)).alias("n_gaps"),
         F.avg("gap_us").alias("mean_gap_us"),
         F.stddev_pop("gap_us").alias("sd_gap_us"),
         F.avg((F.col("gap_us") < F.lit(cooldown_micros)).cast("double")).alias("fast_share"),
     )
-    v = with_point_and_colour(drop_exact_repeats(p)).where(known_user())
-    base = v.groupBy(*USER).agg(
+    base = with_point_and_colour(rows).groupBy(*USER).agg(
         F.count(F.lit(1)).alias("placements"),
         ((F.unix_micros(F.max("timestamp_utc")) - F.unix_micros(F.min("timestamp_utc"))) / 3.6e9).alias("active_hours"),
         F.count_distinct("x", "y").alias("pixels"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from canvaslake.operators import sequence
 from canvaslake.plans import reports
 from tests.conftest import sf_dir
 
@@ -29,7 +30,13 @@ def test_top_k_limits_before_the_shuffle(spark):
         assert "WindowGroupLimit" in plan and "Partial" in plan, fn.__name__
 
 
-def test_per_key_sequences_partition_by_time_slice(spark):
+def _busy_above(monkeypatch, task_rows: int) -> None:
+    monkeypatch.setattr(sequence.with_slices, "__defaults__", (task_rows,))
+    monkeypatch.setattr(sequence.with_previous, "__defaults__", (None, task_rows))
+
+
+def test_per_key_sequences_partition_by_time_slice(spark, monkeypatch):
+    _busy_above(monkeypatch, 50)  # only busy keys have slices
     for fn in (reports.pixel_overwrites, reports.cooldown_violations):
         plan = _plan(fn(spark, sf_dir("sf0.01")))
         windows = [line for line in plan.split("\n") if "row_number()" in line and "Window [" in line]
@@ -47,3 +54,10 @@ def test_sessions_shuffle_only_bucket_summaries(spark):
 def test_hourly_reports_read_each_table_once(spark):
     for fn in (reports.new_users_per_hour, reports.hotspot_share_by_hour, reports.heavy_hitter_pixels):
         assert _plan(fn(spark, sf_dir("sf0.01"))).count("FileScan parquet") <= 2, fn.__name__
+
+
+def test_sequences_read_each_table_once(spark, monkeypatch):
+    for task_rows, scans in ((1_000_000, 2), (50, 0)):  # with busy keys, everything comes from the checkpointed rows
+        _busy_above(monkeypatch, task_rows)
+        for fn in (reports.pixel_overwrites, reports.pixel_color_history, reports.cooldown_violations):
+            assert _plan(fn(spark, sf_dir("sf0.01"))).count("FileScan parquet") == scans, fn.__name__

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canvaslake.operators import activity, moderation, normalize, pixels, presence, quality, users
+from canvaslake.operators import activity, bursts, moderation, normalize, pixels, presence, quality, users
 from canvaslake.session import ensure_utc
 from canvaslake.sources.tables import read_canvas, read_table
 
@@ -261,6 +261,10 @@ def color_format_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.color_format_check(read_table(spark, root, "canvas_2022"))
 
 
+def tile_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return bursts.tile_bursts(_placements(spark, root))
+
+
 def colour_survival(spark: SparkSession, root: str) -> DataFrame:
     return pixels.colour_survival(_placements(spark, root))
 

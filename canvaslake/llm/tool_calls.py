@@ -55,10 +55,17 @@ def canonical_json(value: object) -> str:
     return json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
 
 
+_SAFE_DEPTH = 100  # levels that any value may have
+
+
 def _loaded(text: str | None) -> tuple[object, bool]:
+    """A JSON value, or the text itself if it is none or too deeply nested to be written again."""
     try:
-        return json.loads(text), True
-    except (TypeError, ValueError):
+        value = json.loads(text)
+        if text.count("[") + text.count("{") > _SAFE_DEPTH:
+            canonical_json([[value]])
+        return value, True
+    except (TypeError, ValueError, RecursionError):
         return text, False
 
 

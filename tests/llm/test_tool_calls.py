@@ -60,3 +60,9 @@ def test_ids_count_within_their_conversation(spark):
 
 def test_empty(spark):
     assert linked(spark, [], []) == []
+
+
+def test_deeply_nested_json_is_kept_as_text(spark):
+    deep = [(i, "a", None, "add", f'{{"a": 1, "tags": {"[" * depth}{"]" * depth}}}') for i, depth in enumerate((50, 900, 200_000))]
+    rows = {r.conv_id: r for r in linked(spark, deep, [(i, "a", call[4]) for i, call in enumerate(deep)])}
+    assert "$: not JSON" not in rows[0].faults and "$: not JSON" in rows[2].faults

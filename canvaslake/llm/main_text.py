@@ -99,7 +99,8 @@ class _Blocks(HTMLParser):
                         break
         names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
         above = self.open[-1][1] if self.open else ()
-        self.open.append((tag, (*above, *_path_features(tag, names))))
+        own = [x for x in dict.fromkeys(_path_features(tag, names)) if x not in above]
+        self.open.append((tag, (*above, *own) if own else above))  # thousands of open tags share few paths
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 

@@ -139,8 +139,9 @@ def score(docs: DataFrame, model: QualityModel, key: str = "doc_id") -> DataFram
 
 
 def select_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The selected documents with their own columns."""
-    return score(docs, fit(docs, labels, key), key).where("selected").select(*docs.columns)
+    """The selected documents with their own columns, whatever these are named."""
+    rows = docs.select(F.col(key), "text", F.struct(*(F.col(f"`{x}`") for x in docs.columns)).alias("document"))
+    return score(rows, fit(docs, labels, key), key).where("selected").select("document.*")
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -59,3 +59,11 @@ def test_held_out_layouts_and_empty_table(spark):
     right = [np.mean(model.label([x])[0] == y) for x, y in (m._composed(PROSE, rng) for _ in range(200))]
     assert np.mean(right) > 0.97
     assert m.main_text(spark.createDataFrame([], "page_id long, html string")).collect() == []
+
+
+def test_thousands_of_open_tags():
+    page = "".join(f'<span class="c{i % 50}">' for i in range(8000)) + "text"
+    parser = m._Blocks()
+    parser.feed(page)
+    assert len({id(path) for _, path in parser.open}) < 200
+    assert [(text, len(path) == len(set(path))) for text, path, _ in m.blocks(page)] == [("text", True)]

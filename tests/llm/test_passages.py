@@ -6,6 +6,7 @@ import random
 
 import pyarrow as pa
 
+from canvaslake.llm.jaccard_join import jaccard_components
 from canvaslake.llm.passages import _paragraphs, repeated_paragraphs, without_repeats
 
 
@@ -78,3 +79,35 @@ def test_short_paragraphs_with_a_word_more(documents):
     a, b = ([f"{x}{i}" for i in range(11)] for x in "ab")
     texts = [" ".join(x) for x in (a[:10], a[:9], b, b[1:])]
     assert {(r.doc_id, r.kept) for r in repeated_paragraphs(documents(texts)).collect()} == {(1, 0), (3, 2)}
+
+
+def test_bands_find_what_the_exact_join_finds(documents):
+    rng = random.Random(7)
+    texts = []
+    for _ in range(400):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(rng.randint(12, 60))]
+        edited = own.copy()
+        for _ in range(rng.randint(0, 2)):
+            edited[rng.randrange(len(own))] = f"x{rng.randrange(10**6)}"
+        texts += [" ".join(own), " ".join(edited)]
+    docs = documents(texts)
+    exact = {(r.doc_id, r.component_id) for r in jaccard_components(docs).where("component_id != doc_id").collect()}
+    found = {(r.doc_id, r.kept) for r in repeated_paragraphs(docs).collect()}
+    assert len(exact) > 200
+    assert found <= exact
+    assert len(found) >= 0.95 * len(exact)
+
+
+def test_frequent_bands_are_compared_in_blocks(documents, monkeypatch):
+    monkeypatch.setattr("canvaslake.llm.passages.BLOCK_NODES", 7)
+    rng = random.Random(9)
+    own = [f"w{i}" for i in range(50)]
+    texts = [" ".join([*own, f"x{rng.randrange(10**9)}"]) for _ in range(60)]
+    assert {(r.doc_id, r.kept) for r in repeated_paragraphs(documents(texts)).collect()} == {(i, 0) for i in range(1, 60)}
+
+
+def test_own_columns_stay(spark):
+    text = prose(random.Random(4), 20)
+    docs = spark.createDataFrame([(i, text, f"r{i}", i, "x") for i in range(2)], "doc_id long, text string, repeats string, id int, place string")
+    rows = without_repeats(docs).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.text, r.repeats, r.id, r.place) for r in rows] == [(0, text, "r0", 0, "x"), (1, "", "r1", 1, "x")]

@@ -40,3 +40,12 @@ def test_odd_rows(spark, documents):
     assert len(kept & {*range(30)}) >= 24 and not kept & {*range(30, 42)}  # equal weights: the noise decides
     assert quality.select_documents(documents([]), labels).collect() == []
     assert quality.select_documents(documents(["a", None]), labels.limit(0)).count() == 1
+
+
+def test_own_columns_stay(spark):
+    docs = spark.createDataFrame([(i, "good words here", f"s{i}", i / 4) for i in range(20)], "doc_id long, text string, selected string, importance double")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    kept = quality.select_documents(docs, labels)
+    rows = kept.collect()
+    assert kept.schema == docs.schema and rows
+    assert all(r.selected == f"s{r.doc_id}" and r.importance == r.doc_id / 4 for r in rows)

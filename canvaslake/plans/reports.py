@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canvaslake.operators import activity, bursts, moderation, normalize, pixels, presence, quality, users
+from canvaslake.operators import activity, bursts, influence, moderation, normalize, pixels, presence, quality, users
 from canvaslake.session import ensure_utc
 from canvaslake.sources.tables import read_canvas, read_table
 
@@ -305,6 +305,10 @@ def heavy_hitter_pixels(spark: SparkSession, root: str, phi: float = 0.001) -> D
     return quality.heavy_hitter_pixels(_placements(spark, root), phi)
 
 
+def overpaint_rank(spark: SparkSession, root: str) -> DataFrame:
+    return influence.overpaint_rank(_placements(spark, root, with_shard=False))
+
+
 # Object-store listing ----------------------------------------------------------------
 
 # Run date used by the run-snapshot report when none is given.

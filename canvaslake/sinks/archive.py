@@ -7,7 +7,9 @@ range plus the rows of all earlier ranges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvaslake.layouts import CANONICAL_COLUMNS
@@ -17,19 +19,18 @@ from canvaslake.sources.shards import CSV_QUOTING
 SHARDS = 79
 
 
-def with_positions(rows: DataFrame) -> DataFrame:
-    """Add ``position``: the row's number from 0 in the order of the canonical columns, nulls last.
+def with_positions(rows: DataFrame, order: Sequence[str] = CANONICAL_COLUMNS) -> DataFrame:
+    """Add ``position``: the row's number from 0 in the order of some columns, nulls last.
 
-    Equal rows take consecutive numbers.  The sorted rows are written to the
+    Rows equal in them take consecutive numbers.  The sorted rows are written to the
     checkpoint folder first, so that the counts and the numbers come from the
     same ranges even if an executor is lost.
     """
     spark = rows.sparkSession
-    order = [F.asc_nulls_last(c) for c in CANONICAL_COLUMNS]
     # The upper bits of the id number the range, the lower 33 the rows in it.
     # Equal rows are told apart by where they were read, so that a range never has to hold all of them.
     tie = rows.withColumn("_tie", F.monotonically_increasing_id())
-    numbered = tie.orderBy(*order, "_tie").drop("_tie").withColumn("_id", F.monotonically_increasing_id())
+    numbered = tie.orderBy(*(F.asc_nulls_last(c) for c in order), "_tie").drop("_tie").withColumn("_id", F.monotonically_increasing_id())
     path = scratch_path(spark, "ordered")
     numbered.write.parquet(path)
     stored = spark.read.parquet(path).withColumn("_range", F.shiftright("_id", 33))

@@ -13,6 +13,10 @@ The distance is a metric, so pivots can divide the documents:
   triangle inequality allows for a linked partner.  This is repeated until
   the parts are small or no longer shrink, and these are compared exactly.
 
+N-grams that only one document has need no region.  They are found from a few bytes
+of each hash, packed by ranges of hashes, so that far less than the n-grams is
+shuffled; texts are compressed on their way to the cells.
+
 Documents with equal n-gram sets are one node throughout.  The links between
 nodes give connected components.
 """
@@ -33,6 +37,7 @@ from canvaslake.operators.components import connected_components
 from canvaslake.session import checkpoint_root
 
 COUNTERS, MOST_COUNTERS = 1 << 16, 1 << 24  # for each input partition, and at most, to tell common n-grams from rare ones
+PACKED_GRAMS = 1 << 21  # how many a task gathers before it sends them on
 CELL_NODES, CELL_GRAMS = 1000, 2_000_000  # what one task compares at once
 _SMALL = 64
 
@@ -143,7 +148,8 @@ def jaccard_components(docs: DataFrame, percent: int = 75, size: int = 5, key: s
         for *_, grams in _sets(batch["text"], size):
             counts += np.bincount(_counter(grams, len(counts)), minlength=len(counts))
 
-    counters = min(MOST_COUNTERS, 1 << (COUNTERS * texts.rdd.getNumPartitions()).bit_length())
+    partitions = texts.rdd.getNumPartitions()
+    counters = min(MOST_COUNTERS, 1 << (COUNTERS * partitions).bit_length())
     counts = share(np.minimum(count_into(texts.select("text"), counters, count), 2**31 - 1).astype(np.int32))
 
     def nodes(a: int, b: int, owner: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,40 +159,63 @@ def jaccard_components(docs: DataFrame, percent: int = 75, size: int = 5, key: s
         ends = np.cumsum(n)
         return n, mix((sums[ends] - sums[ends - n]) ^ n.astype(np.uint64)).view(np.int64)
 
+    range_bits = min(16, partitions.bit_length() + 2)  # a task compares the hashes of one range, less than an input partition has
+
+    def pack(grams: list[np.ndarray]) -> pa.RecordBatch:
+        """For each range of hashes, the next 32 bits of those in it."""
+        places = np.sort(np.concatenate(grams)) >> np.uint64(32 - range_bits)
+        edges = np.searchsorted(places, np.arange((1 << range_bits) + 1, dtype=np.uint64) << np.uint64(32))
+        low = places.astype(np.uint32).tobytes()
+        held = np.flatnonzero(np.diff(edges))
+        pieces = [low[4 * edges[i] : 4 * edges[i + 1]] for i in held]
+        return pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(pieces, pa.binary())], ["range", "places"])
+
     def first_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, size_gathered = [], 0
         for batch in batches:
             for a, b, owner, grams in _sets(batch["text"], size):
-                n, node = nodes(a, b, owner, grams)
-                owner, grams = _first_grams(owner, grams, counts.value, n, percent)
-                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(node[owner])], ["gram", "node"])
-
-    regions = (
-        texts.select("text").mapInArrow(first_grams, "gram long, node long")
-        .groupBy("gram").agg(F.min("node").alias("cell"), F.max("node").alias("last"))
-        .where("cell < last").select("gram", "cell").checkpoint()
-    )
-    shared = share(bloom_filter(regions, "gram"))
+                gathered.append(_first_grams(owner, grams, counts.value, np.bincount(owner, minlength=b - a), percent)[1])
+                size_gathered += len(gathered[-1])
+                if size_gathered >= PACKED_GRAMS:
+                    yield pack(gathered)
+                    gathered, size_gathered = [], 0
+        if size_gathered:
+            yield pack(gathered)
+
+    def repeated(pieces: pa.Table) -> pa.Table:
+        places = np.sort(np.concatenate([np.frombuffer(x, np.uint32) for x in pieces["places"].to_pylist()]))
+        again = np.unique(places[1:][places[1:] == places[:-1]]).astype(np.uint64)
+        return pa.table({"place": mix(again | np.uint64(pieces["range"][0].as_py() << 32)).view(np.int64)})
+
+    several = texts.select("text").mapInArrow(first_grams, "range int, places binary").groupBy("range").applyInArrow(repeated, "place long")
+    shared = share(bloom_filter(several, "place"))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every document's node; the first n-grams that others share and, where there are any, the whole set."""
+        """Every document's node; the first n-grams that others share and, where there are any, the packed text."""
+        codec = pa.Codec("zstd")
         for batch in batches:
             for a, b, owner, grams in _sets(batch["text"], size):
                 n, node = nodes(a, b, owner, grams)
                 first_owner, first = _first_grams(owner, grams, counts.value, n, percent)
-                passes = may_contain(shared.value, first)
+                passes = may_contain(shared.value, mix(first >> np.uint64(32 - range_bits)))
                 first_owner, first = first_owner[passes], first[passes]
                 some = np.bincount(first_owner, minlength=b - a)
                 # A partner's set may be smaller.  Chance matches of long texts stay below this.
                 some[some < _shared_first((percent * n + 99) // 100)] = 0
                 first = first[some[first_owner] > 0]
-                lists = lambda x, sizes: pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(x.view(np.int64)))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(some)), pa.int32()), pa.array(first.view(np.int64)))
+                packed = [None] * (b - a)
+                for i in np.flatnonzero(some):
+                    text = batch["text"][a + int(i)].as_buffer()
+                    packed[i] = text.size.to_bytes(4, "little") + codec.compress(text, asbytes=True)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].slice(a, b - a), pa.array(n), pa.array(node), lists(first, some), lists(grams[some[owner] > 0], np.where(some > 0, n, 0))],
-                    ["id", "n", "node", "first", "grams"],
+                    [batch["id"].slice(a, b - a), pa.array(n), pa.array(node), lists, pa.array(packed, pa.binary())], ["id", "n", "node", "first", "packed"]
                 )
 
-    found = texts.mapInArrow(candidates, f"id {kind}, n long, node long, first array<long>, grams array<long>").checkpoint()
-    cells = found.select("node", "n", F.explode("first").alias("gram")).join(regions, "gram").select("cell", "node", "n").distinct().checkpoint()
+    found = texts.mapInArrow(candidates, f"id {kind}, n long, node long, first array<long>, packed binary").checkpoint()
+    held_grams = found.select("node", "n", F.explode("first").alias("gram"))
+    regions = held_grams.groupBy("gram").agg(F.min("node").alias("cell"), F.max("node").alias("last")).where("cell < last").select("gram", "cell")
+    cells = held_grams.join(regions, "gram").select("cell", "node", "n").distinct().checkpoint()
     sizes = cells.groupBy("cell").agg(
         F.greatest(F.ceil(F.count(F.lit(1)) * 2 / CELL_NODES), F.ceil(F.sum("n") * 2 / CELL_GRAMS)).cast("int").alias("blocks"), F.count(F.lit(1)).alias("nodes")
     ).where("nodes > 1")
@@ -202,14 +231,17 @@ def jaccard_components(docs: DataFrame, percent: int = 75, size: int = 5, key: s
 
     def compare(cell: pa.Table) -> pa.Table:
         node = cell["node"].to_numpy()
-        links = links_within([np.asarray(x) for x in cell["grams"].to_numpy()], percent)
+        codec = pa.Codec("zstd")
+        texts = pa.array([codec.decompress(x[4:], int.from_bytes(x[:4], "little"), asbytes=True) for x in cell["packed"].to_pylist()], pa.large_binary())
+        sets = [x for a, b, owner, grams in _sets(texts, size) for x in np.split(grams, np.searchsorted(owner, np.arange(1, b - a)))]
+        links = links_within(sets, percent)
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": node[a], "b": node[b]})
 
     # One row a node, whichever of its equal documents it comes from.
-    held = found.where(F.size("grams") > 0).select("node", "grams").dropDuplicates(["node"])
+    held = found.where(F.col("packed").isNotNull()).select("node", "packed").dropDuplicates(["node"])
     links = (
-        placed.join(held, "node").select("cell", "pair.a", "pair.b", "node", "grams")
+        placed.join(held, "node").select("cell", "pair.a", "pair.b", "node", "packed")
         .groupBy("cell", "a", "b").applyInArrow(compare, "a long, b long")
     )
     smallest = found.where("n > 0").groupBy("node").agg(F.min("id").alias("id"))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
 from canvaslake.llm import jaccard_join
 from canvaslake.llm.jaccard_join import jaccard_components, links_within, one_of_each_group
+from canvaslake.session import checkpoint_root
 
 
 def shingles(text):
@@ -68,3 +71,14 @@ def test_representatives_and_empty_table(documents):
     docs = documents(["a b c", "A b  c", "other", None, None])
     assert sorted(r.doc_id for r in one_of_each_group(docs).collect()) == [0, 2, 3, 4]
     assert jaccard_components(documents([])).collect() == []
+
+
+def test_near_copies_are_kept_in_less_space_than_their_texts(spark, documents):
+    rng = random.Random(5)
+    texts = [edited(rng, base, 3) for base in [" ".join(f"w{rng.randrange(3000)}" for _ in range(4000)) for _ in range(10)] for _ in range(5)]
+    root = Path(urlparse(checkpoint_root(spark)).path)
+    size = lambda: sum(x.stat().st_size for x in root.rglob("part-*"))
+    before = size()
+    groups = jaccard_components(documents(texts))
+    assert len({r.component_id for r in groups.collect()}) == 10
+    assert size() - before < sum(map(len, texts))

@@ -1,9 +1,10 @@
 """Alerts, while placements stream in, about users who place sooner than the cooldown allows.
 
-State is kept for a user and a slot of time, so that a busy account is spread over
-many states, and each holds little.  Placements at the end of a slot are also sent
-to the next one, whose first placements may follow them too soon.  A placement
-that arrives late can only add alerts, so one that was raised stands.
+State is kept for a group of users and a slot of time: few enough states that a
+batch updates each as one table, and small ones, as a busy account is spread over
+the slots.  Placements at the end of a slot are also sent to the next one, whose
+first placements may follow them too soon.  A placement that arrives late can only
+add alerts, so one that was raised stands.
 """
 
 from __future__ import annotations
@@ -21,22 +22,20 @@ from canvaslake.operators.prepare import known_user
 from canvaslake.streaming.placements import exact_headers, placement_stream
 
 COOLDOWN_MICROS = 5 * MICROS_PER_MINUTE
+USER_GROUPS = 16  # an hour of the busiest edition then is about 100,000 placements a state
+PLACEMENT = ["edition", "user_id", "us", "coordinate", "pixel_color"]  # also the order of a user's placements
 
 
-def _place_in_order(row: tuple) -> tuple:
-    """Sorts by time, coordinate and colour, nulls first."""
-    us, coordinate, colour = row
-    return us, coordinate is not None, coordinate or "", colour is not None, colour or ""
-
-
-def cooldown_alerts(placements: DataFrame, cooldown_micros: int = COOLDOWN_MICROS, watermark: str | None = None) -> DataFrame:
+def cooldown_alerts(
+    placements: DataFrame, cooldown_micros: int = COOLDOWN_MICROS, watermark: str | None = None, user_groups: int = USER_GROUPS
+) -> DataFrame:
     """Every placement that follows another of its user within the cooldown, once.
 
     ``placements`` is a stream of canonical placements with their ``edition``; exact
     repeats count once, and rows without a time or a user raise no alert.  Without a
     ``watermark`` (such as ``"1 day"``) rows may be late by any time and all state is
     kept.  With one, later rows are ignored, and a slot's state is dropped when the
-    watermark has passed it.
+    watermark has passed it.  Users are dealt into ``user_groups`` for each slot.
     """
     slot_micros = max(cooldown_micros, MICROS_PER_HOUR)
     rows = placements.where(F.col("timestamp_utc").isNotNull() & known_user())
@@ -46,35 +45,30 @@ def cooldown_alerts(placements: DataFrame, cooldown_micros: int = COOLDOWN_MICRO
     slot = F.floor(us / slot_micros)
     is_near_end = F.pmod(us, F.lit(slot_micros)) > slot_micros - cooldown_micros
     slots = F.when(is_near_end, F.array(slot, slot + 1)).otherwise(F.array(slot))
-    rows = rows.select("edition", "user_id", "timestamp_utc", us.alias("us"), "coordinate", "pixel_color", F.explode(slots).alias("slot"))
+    group = F.pmod(F.xxhash64("edition", "user_id"), F.lit(user_groups))
+    rows = rows.select("edition", "user_id", "timestamp_utc", us.alias("us"), "coordinate", "pixel_color", group.alias("users"), F.explode(slots).alias("slot"))
 
     def raise_alerts(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        edition, user, slot = key
         if state.hasTimedOut:
             state.remove()
             return
-        before, placed, alerted = pickle.loads(state.get[0]) if state.exists else (None, set(), set())
-        start = slot * slot_micros
-        for frame in frames:
-            for row in zip(frame["us"].tolist(), *(frame[c].astype(object).where(frame[c].notna(), None) for c in ("coordinate", "pixel_color")), strict=True):
-                if row[0] >= start:
-                    placed.add(row)
-                else:
-                    before = row[0] if before is None else max(before, row[0])
-        found, previous = [], before
-        for row in sorted(placed, key=_place_in_order):
-            if previous is not None and row[0] - previous < cooldown_micros and row not in alerted:
-                found.append((edition, row[0], user, row[2], row[1]))
-                alerted.add(row)
-            previous = row[0]
-        state.update((pickle.dumps((before, placed, alerted)),))
+        start = key[1] * slot_micros
+        seen = [pickle.loads(state.get[0])] if state.exists else []
+        placed = pd.concat([*seen, *(frame[PLACEMENT].assign(alerted=False) for frame in frames)], ignore_index=True)
+        # Of repeats the first is kept, which knows whether its alert was raised.
+        placed = placed.drop_duplicates(PLACEMENT).sort_values(PLACEMENT, na_position="first", ignore_index=True)
+        before = placed.shift()
+        soon = (placed["edition"] == before["edition"]) & (placed["user_id"] == before["user_id"]) & (placed["us"].diff() < cooldown_micros)
+        found = placed[soon & (placed["us"] >= start) & ~placed["alerted"]]
+        placed.loc[found.index, "alerted"] = True
+        state.update((pickle.dumps(placed),))
         if watermark:
             state.setTimeoutTimestamp(int(start + slot_micros + cooldown_micros) // 1000)
-        if found:
-            yield pd.DataFrame(found, columns=["edition", "us", "user_id", "pixel_color", "coordinate"])
+        if len(found):
+            yield found[PLACEMENT]
 
-    alerts = rows.groupBy("edition", "user_id", "slot").applyInPandasWithState(
-        raise_alerts, "edition string, us long, user_id string, pixel_color string, coordinate string", "seen binary", "append",
+    alerts = rows.groupBy("users", "slot").applyInPandasWithState(
+        raise_alerts, "edition string, user_id string, us long, coordinate string, pixel_color string", "seen binary", "append",
         GroupStateTimeout.EventTimeTimeout if watermark else GroupStateTimeout.NoTimeout,
     )
     return alerts.select("edition", F.timestamp_micros("us").alias("timestamp_utc"), "user_id", "pixel_color", "coordinate")

@@ -35,3 +35,10 @@ def test_watermark_drops_rows_that_are_too_late(spark, tmp_dir):
         _shard(f"{tmp_dir}/in", f"{i:02}", [line], 1_700_000_000 + i)
         found = run()
     assert _found(found) == []
+
+
+def test_users_share_states(spark, tmp_dir):
+    _shard(f"{tmp_dir}/in", "00", [f'2022-04-01 13:{m}:00 UTC,user{i},#000000,"5,5"' for i in range(100) for m in (10, 12)], 1_700_000_000)
+    alerts = run_cooldown_alerts(spark, {"hex": f"{tmp_dir}/in"}, f"{tmp_dir}/sink", f"{tmp_dir}/progress")
+    assert _found(alerts) == sorted((f"user{i}", "13:12:00") for i in range(100))
+    assert spark.read.format("statestore").load(f"{tmp_dir}/progress").count() <= 16

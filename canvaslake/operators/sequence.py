@@ -17,6 +17,8 @@ The result equals the plain window per key, whatever counts as busy.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,21 +67,26 @@ def with_neighbour(
     order: Sequence[str],
     carry: Sequence[str],
     following: bool = False,
-    edges_of: DataFrame | None = None,
+    distinct_on: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``prev_<c>`` (or ``next_<c>``) for each ``c`` in ``carry`` to rows that have a ``_slice``.
 
     Rows are ordered by ``order``, then ``carry``, nulls first.  The first (or
-    last) row of a key gets nulls.  ``edges_of`` may name a cheaper source of the
-    same rows, repeats allowed, for the table of slice edges.
+    last) row of a key gets nulls.  Of rows that are equal in the columns
+    ``distinct_on`` one is kept: they follow each other in the sorted rows, so no
+    table of the rows seen is held.
     """
     part, full_order = [*keys, SLICE], _dedupe([*order, *carry])
     sort, last, name = (F.desc, F.min, "next") if following else (F.asc, F.max, "prev")
-    inside = Window.partitionBy(*part).orderBy(*[sort(c) for c in full_order])
+    inside = Window.partitionBy(*part).orderBy(*[sort(c) for c in _dedupe([*full_order, *distinct_on])])
+    compared = [c for c in distinct_on if c not in keys]
     near = rows.select(
-        "*", F.row_number().over(inside).alias("_rn"), *[F.lag(c).over(inside).alias(f"_near_{c}") for c in carry]
+        "*", F.row_number().over(inside).alias("_rn"), *[F.lag(c).over(inside).alias(f"_near_{c}") for c in _dedupe([*carry, *compared])]
     )
-    edges = (edges_of or rows).where(F.col(SLICE).isNotNull()).groupBy(*part).agg(last(F.struct(*full_order)).alias("_edge"))
+    if distinct_on:
+        repeats = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_near_{c}")) for c in compared], F.col("_rn") > 1)
+        near = near.where(~repeats)
+    edges = rows.where(F.col(SLICE).isNotNull()).groupBy(*part).agg(last(F.struct(*full_order)).alias("_edge"))
     beyond = edges.select(*part, F.lag("_edge").over(Window.partitionBy(*keys).orderBy(sort(SLICE))).alias("_beyond"))
     # The rows are already partitioned by these columns: only the edges move.
     joined = near.join(beyond, part, "left")
@@ -100,12 +107,8 @@ def with_previous(
     """Add ``prev_<c>`` for each ``c`` in ``carry``: its value on the previous row of the key.
 
     ``order[0]`` must be a non-null timestamp.  With ``distinct_on``, exact repeats
-    over those columns are dropped first, inside the same partitioning, so they
-    cost no extra shuffle.  The columns must determine the key and ``order[0]``.
+    over those columns are dropped, in the same sorted rows, so they cost no extra
+    shuffle.  The columns must determine the key and ``order[0]``.
     """
     sliced = with_slices(df, keys, order[0], task_rows)
-    rows = sliced
-    if distinct_on is not None:
-        part = [*keys, SLICE]
-        rows = sliced.repartition(*part).dropDuplicates(_dedupe([*distinct_on, *part]))
-    return with_neighbour(rows, keys, order, carry, edges_of=sliced).drop(SLICE)
+    return with_neighbour(sliced, keys, order, carry, distinct_on=distinct_on or ()).drop(SLICE)

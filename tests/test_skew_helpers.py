@@ -64,3 +64,13 @@ def test_exact_quantiles_match_sorted_values(spark):
         for q in qs:
             rank = max(1, math.ceil(round(q * len(vs), 9)))
             assert got[(g, q)] == (vs[rank - 1], len(vs))
+
+
+@pytest.mark.parametrize("task_rows", [1_000_000, 100, 1])
+def test_repeats_are_dropped_in_the_sorted_rows(spark, task_rows):
+    df = _frame(spark)
+    got = with_previous(df.union(df), ["k"], order=["ts"], carry=["ts"], distinct_on=["k", "ts", "colour"], task_rows=task_rows)
+    want = df.distinct().select("*", F.lag("ts").over(Window.partitionBy("k").orderBy("ts", "colour")))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    if task_rows == 1_000_000:
+        assert "Aggregate" not in got._jdf.queryExecution().optimizedPlan().toString()

@@ -137,22 +137,23 @@ def user_features(p: DataFrame, cooldown_micros: int = 5 * MICROS_PER_MINUTE) ->
     timing), fast_share (gaps shorter than the cooldown), pixels, pixel_reuse,
     colours, and span (bounding-box diagonal of the painted points).
     """
-    checkpoint_root(p.sparkSession)
-    rows = drop_exact_repeats(p).where(known_user()).checkpoint()  # gaps and totals both come from these
-    g = user_gaps(rows).groupBy(*USER).agg(
-        F.count(F.lit(1)).alias("n_gaps"),
+    rows = p.select(*DEDUP_COLUMNS).where(known_user())
+    timed = with_previous(
+        _timed_known(rows), keys=USER, order=("timestamp_utc",), carry=("timestamp_utc",), distinct_on=DEDUP_COLUMNS
+    )
+    untimed = drop_exact_repeats(rows.where(F.col("timestamp_utc").isNull()))
+    gap = F.unix_micros("timestamp_utc") - F.unix_micros("prev_timestamp_utc")
+    placed = with_point_and_colour(timed.unionByName(untimed, allowMissingColumns=True)).withColumn("gap_us", gap)
+    f = placed.groupBy(*USER).agg(
         F.avg("gap_us").alias("mean_gap_us"),
         F.stddev_pop("gap_us").alias("sd_gap_us"),
         F.avg((F.col("gap_us") < F.lit(cooldown_micros)).cast("double")).alias("fast_share"),
-    )
-    base = with_point_and_colour(rows).groupBy(*USER).agg(
         F.count(F.lit(1)).alias("placements"),
         ((F.unix_micros(F.max("timestamp_utc")) - F.unix_micros(F.min("timestamp_utc"))) / 3.6e9).alias("active_hours"),
         F.count_distinct("x", "y").alias("pixels"),
         F.count_distinct("colour").alias("colours"),
         F.sqrt((F.max("x") - F.min("x")) ** 2 + (F.max("y") - F.min("y")) ** 2).alias("span"),
     )
-    f = base.join(g, on=list(USER), how="left")
     return f.select(
         *USER,
         "placements",

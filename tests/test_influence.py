@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from canvaslake.operators.influence import overpaint_rank
+from canvaslake.operators.influence import overpaint_pairs, overpaint_rank
 
 SCHEMA = "edition string, timestamp_utc timestamp, user_id string, pixel_color string, coordinate string"
 
@@ -61,3 +61,8 @@ def test_ranks_equal_those_in_memory(spark):
 
 def test_no_pairs_no_ranks(spark):
     assert overpaint_rank(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_pairs_hold_no_names(spark):
+    pairs = overpaint_pairs(spark.createDataFrame([], SCHEMA))
+    assert dict(pairs.dtypes) == {"edition": "string", "a": "bigint", "b": "bigint", "w": "bigint"}

@@ -334,3 +334,10 @@ def test_star_schema_rebuilds_every_placement(spark, tmp_dir, mask):
     users = spark.read.parquet(f"{tmp_dir}/user_dimension").collect()
     assert len(users) == len({r.user_key for r in users}) == len({r.user_id for r in users}) == len(values) - 1
     assert back.where("user_key IS NULL").count() == 2
+
+
+def test_snapshots_pack_random_names(spark, tmp_dir):
+    rows = spark.range(20_000).select(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 512))).alias("user_id"))
+    path = write_parquet_snapshot(rows.coalesce(1), tmp_dir, "2022-04-01", "user_table")
+    files = [os.path.join(path, name) for name in os.listdir(path) if name.endswith(".parquet")]
+    assert sum(map(os.path.getsize, files)) < 20_000 * 88 * 0.85

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvaslake.llm.filters import bloom_filter, may_contain
 from canvaslake.llm.words import NOT_ALPHANUMERIC, mix, shingle_hashes, small_batches, text_bytes, text_slices, word_count, words
+from canvaslake.operators.filters import bloom_filter, may_contain
 
 GRAM = 5  # words in a fingerprint
 _POINTS = "item string, span int, hash long, lead int, around array<long>"

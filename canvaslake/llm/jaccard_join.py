@@ -31,9 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvaslake.llm.counters import count_into
-from canvaslake.llm.filters import bloom_filter, may_contain
 from canvaslake.llm.words import WHITE_SPACE, mix, shingle_sets, small_batches, text_bytes, text_slices, words
 from canvaslake.operators.components import connected_components
+from canvaslake.operators.filters import bloom_filter, may_contain
 from canvaslake.session import checkpoint_root
 
 COUNTERS, MOST_COUNTERS = 1 << 16, 1 << 24  # for each input partition, and at most, to tell common n-grams from rare ones

@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from canvaslake.llm.filters import bloom_filter, may_contain
 from canvaslake.llm.jaccard_join import links_within
 from canvaslake.llm.words import WHITE_SPACE, Words, mix, shingle_sets, small_batches, text_bytes, text_slices, words
 from canvaslake.operators.components import connected_components
+from canvaslake.operators.filters import bloom_filter, may_contain
 from canvaslake.session import checkpoint_root
 
 SIMILARITY_PERCENT, SHINGLE_WORDS = 75, 5

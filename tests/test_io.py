@@ -323,6 +323,14 @@ def test_snapshot_diff_counts_repeats_and_tells_null_from_empty(spark):
     assert snapshot_diff(before, before).count() == 0
 
 
+def test_snapshot_diff_tells_apart_which_column_is_null(spark):
+    schema = "timestamp_utc timestamp, user_id string, pixel_color string, coordinate string"
+    before = spark.createDataFrame([(None, "a", None, "1")], schema)
+    after = spark.createDataFrame([(None, None, "a", "1")], schema)
+    got = {(r.user_id, r.pixel_color, r.n_before, r.n_after) for r in snapshot_diff(before, after).collect()}
+    assert got == {("a", None, 1, 0), (None, "a", 0, 1)}
+
+
 @pytest.mark.parametrize("mask", [HASH_MASK, 0x300], ids=["whole hash", "hashes that many values share"])
 def test_star_schema_rebuilds_every_placement(spark, tmp_dir, mask):
     values = [None, "", "a", "A", " a", "é", "é", *[str(i) for i in range(40)]]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from canvaslake.operators import sequence
 from canvaslake.plans import reports
+from canvaslake.sinks.snapshot import snapshot_diff
 from tests.conftest import sf_dir
 
 
@@ -51,6 +52,12 @@ def test_sessions_shuffle_only_bucket_summaries(spark):
     assert "HashAggregate" in first_exchange
 
 
+def test_snapshot_diff_shuffles_only_rows_that_may_differ(spark):
+    fact = reports.fact_table(spark, sf_dir("sf0.01"))
+    below_exchange = _plan(snapshot_diff(fact, fact)).split("Exchange hashpartitioning")[-1]
+    assert "may_differ" in below_exchange
+
+
 def test_hourly_reports_read_each_table_once(spark):
     for fn in (reports.new_users_per_hour, reports.hotspot_share_by_hour, reports.heavy_hitter_pixels):
         assert _plan(fn(spark, sf_dir("sf0.01"))).count("FileScan parquet") <= 2, fn.__name__
